@@ -1,0 +1,20 @@
+"""Size checks for the small side of a join.
+
+A side is only broadcast after counting it against a bound; above the bound
+the join is left to the planner (sort-merge or shuffled hash, with AQE's skew
+handling), so a dimension that grows never takes a whole table to every task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may hold and still be shipped to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
