@@ -112,3 +112,100 @@ def frame_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("schema_id").cast("int").alias("schema_id"),
         frame(F.col("payload"), F.col("schema_id"), INDEX_LONG).alias("value"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result plain SQL can state.  Tests compare each job with it.
+
+DISTINCT_FRAMED_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", value FROM log_records
+  WHERE topic NOT IN ('person-json', 'person-text', 'raw-ingest')),
+h AS (SELECT d.*, hex(value) AS h, octet_length(value) AS len FROM d),
+c AS (SELECT h.*, CASE WHEN len >= 5 THEN ('0x' || substr(h, 3, 8))::BIGINT END AS sid FROM h),
+j AS (SELECT c.*, s.schema_type FROM c LEFT JOIN schema_catalog s ON s.schema_id = c.sid),
+checked AS (
+  SELECT j.*,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN len < 5 THEN 'too_short'
+         WHEN substr(h, 1, 2) <> '00' THEN 'bad_magic'
+         WHEN schema_type IS NULL THEN 'unknown_schema'
+         WHEN schema_type = 'PROTOBUF' AND NOT (substr(h, 11, 2) = '00' OR substr(h, 11, 4) = '0200') THEN 'bad_index'
+    END AS error,
+    CASE WHEN schema_type = 'PROTOBUF' THEN CASE WHEN substr(h, 11, 2) = '00' THEN 6 ELSE 7 END ELSE 5 END AS hl
+  FROM j)
+"""
+
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, "partition", count(DISTINCT "offset") AS n FROM log_records GROUP BY topic, "partition")
+SELECT topic, count(*)::INTEGER AS partitions, sum(n)::BIGINT AS records, max(n)::BIGINT AS max_records,
+       (max(n) * count(*) / sum(n))::DOUBLE AS skew
+FROM p GROUP BY topic
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH k AS (
+  SELECT topic, key, count(DISTINCT ("partition", "offset")) AS n
+  FROM log_records WHERE key IS NOT NULL GROUP BY topic, key),
+r AS (
+  SELECT topic, key, n, sum(n) OVER (PARTITION BY topic) AS keyed,
+         row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC) AS rn FROM k)
+SELECT topic, key AS top_key, n::BIGINT AS top_records, (n / keyed)::DOUBLE AS share FROM r WHERE rn = 1
+"""
+
+TOPIC_VOLUME_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", octet_length(value) AS len FROM log_records)
+SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS records,
+       coalesce(sum(len), 0)::BIGINT AS value_bytes
+FROM d GROUP BY ALL
+"""
+
+DEDUPE_REDELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*)::BIGINT AS deliveries
+FROM log_records GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""
+
+PARTITION_END_OFFSETS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records)
+SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS end_offset, count(*)::BIGINT AS records,
+       (max("offset") + 1 - min("offset") - count(*))::BIGINT AS holes
+FROM d GROUP BY topic, "partition"
+"""
+
+DECODE_ERROR_SUMMARY_SQL = DISTINCT_FRAMED_SQL + """
+SELECT topic, coalesce(error, 'ok') AS outcome, count(*)::BIGINT AS records FROM checked GROUP BY ALL
+"""
+
+SCHEMA_USAGE_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", value FROM log_records
+  WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'),
+c AS (SELECT topic, ('0x' || substr(hex(value), 3, 8))::BIGINT AS schema_id FROM d)
+SELECT c.topic, c.schema_id, s.subject, s.version, count(*)::BIGINT AS records
+FROM c LEFT JOIN schema_catalog s ON s.schema_id = c.schema_id
+GROUP BY c.topic, c.schema_id, s.subject, s.version
+"""
+
+UNFRAME_VALUES_SQL = DISTINCT_FRAMED_SQL + """
+SELECT topic, "partition", "offset", sid AS schema_id,
+       CASE WHEN error IS NULL THEN hl END::INTEGER AS header_len,
+       CASE WHEN error IS NULL THEN unhex(substr(h, 2 * hl + 1)) END AS payload,
+       error
+FROM checked
+"""
+
+QUARANTINE_BAD_FRAMES_SQL = DISTINCT_FRAMED_SQL + """
+SELECT topic, "partition", "offset", error, value FROM checked WHERE value IS NOT NULL AND error IS NOT NULL
+"""
+
+FRAME_VALUES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", value FROM log_records WHERE octet_length(value) >= 5),
+h AS (SELECT d.*, hex(value) AS h, ('0x' || substr(hex(value), 3, 8))::BIGINT AS sid FROM d),
+p AS (
+  SELECT h.*, CASE WHEN substr(h, 11, 2) = '00' THEN 6 WHEN substr(h, 11, 4) = '0200' THEN 7 END AS hl
+  FROM h JOIN schema_catalog s ON s.schema_id = h.sid
+  WHERE substr(h, 1, 2) = '00' AND s.schema_type = 'PROTOBUF')
+SELECT topic, "partition", "offset", sid::INTEGER AS schema_id,
+       unhex('00' || substr(h, 3, 8) || '0200' || substr(h, 2 * hl + 1)) AS value
+FROM p WHERE hl IS NOT NULL
+"""

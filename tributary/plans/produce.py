@@ -201,3 +201,14 @@ def produce_mixed_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "person_id", "record_name", F.lit("mixed-records").alias("topic"), "value"
     )
 
+
+
+# Reference SQL (DuckDB) for the jobs above whose result plain SQL can state.
+
+PRODUCE_STRING_RECORDS_SQL = """
+SELECT person_id, updated_ts AT TIME ZONE 'UTC' AS updated_ts,
+       encode('{"name": "' || name || '", "age": "' ||
+              CASE WHEN age IS NULL THEN 'null' WHEN isnan(age) THEN 'NaN' ELSE trunc(age)::BIGINT::VARCHAR END
+              || '"}') AS value
+FROM people WHERE name IS NOT NULL
+"""

@@ -115,3 +115,129 @@ def ordered_resumable_consume(spark: SparkSession, data_dir: str, target: str |
     rows = fresh.select("scope", "seq", "topic", "partition", "offset", "name", "emit_seq")
     stored = store_with_ledger(rows, target or run_dir(spark, "tables", "seq-data-ordered"))
     return stored.select("scope", "seq", "topic", "partition", "offset", "name", "emit_seq")
+
+
+# Reference SQL (DuckDB) for the jobs above.  PARSED_LEDGER_SQL parses the
+# ledger the same way as ``read_ledger``.
+
+PARSED_LEDGER_SQL = """
+WITH t AS (SELECT entry_id, member_id, line_no, rtrim(line, ' ' || chr(9) || chr(13)) AS l FROM ledger_lines),
+p AS (
+  SELECT t.*,
+    regexp_full_match(l, '[^\\[\\]]+\\[[0-9]+\\]@[0-9]+') AS m,
+    regexp_extract(l, '^([^\\[\\]]+)\\[([0-9]+)\\]@([0-9]+)$', 1) AS t_part,
+    try_cast(regexp_extract(l, '^([^\\[\\]]+)\\[([0-9]+)\\]@([0-9]+)$', 2) AS INTEGER) AS p_part,
+    try_cast(regexp_extract(l, '^([^\\[\\]]+)\\[([0-9]+)\\]@([0-9]+)$', 3) AS BIGINT) AS o_part
+  FROM t),
+parsed AS (
+  SELECT entry_id, member_id, line_no,
+    CASE WHEN v THEN t_part END AS topic, CASE WHEN v THEN p_part END AS "partition",
+    CASE WHEN v THEN o_part END AS "offset", v AS valid
+  FROM (SELECT p.*, coalesce(m AND p_part IS NOT NULL AND o_part IS NOT NULL, false) AS v FROM p)),
+ledger AS (SELECT * FROM parsed WHERE valid)
+"""
+
+READ_LEDGER_SQL = PARSED_LEDGER_SQL + """
+SELECT entry_id, member_id, line_no, topic, "partition", "offset", valid FROM parsed
+"""
+
+LAST_PROCESSED_SQL = PARSED_LEDGER_SQL + """
+, r AS (SELECT ledger.*, row_number() OVER (PARTITION BY topic, "partition" ORDER BY line_no DESC, entry_id DESC) AS rn
+        FROM ledger)
+SELECT topic, "partition", max("offset") AS last_offset, max(CASE WHEN rn = 1 THEN "offset" END) AS newest_offset,
+       count(*)::BIGINT AS lines
+FROM r GROUP BY topic, "partition"
+"""
+
+RESUME_POSITIONS_SQL = PARSED_LEDGER_SQL + """
+, last AS (SELECT topic, "partition", max("offset") AS last FROM ledger GROUP BY ALL)
+SELECT a.group_id, a.member_id, a.topic, a."partition", last.last + 1 AS resume_offset
+FROM partition_assignments a JOIN last ON last.topic = a.topic AND last."partition" = a."partition"
+"""
+
+NEWEST_COMMIT_SQL = """
+, newest AS (
+  SELECT group_id, topic, "partition", committed_offset AS committed FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY commit_ts DESC, commit_id DESC) AS rn
+    FROM commit_log c) WHERE rn = 1)
+"""
+
+COMMIT_GAP_SQL = PARSED_LEDGER_SQL + NEWEST_COMMIT_SQL + """
+, last AS (SELECT topic, "partition", max("offset") AS last FROM ledger GROUP BY ALL),
+g AS (
+  SELECT a.group_id, a.topic, a."partition", last.last, n.committed,
+         coalesce(n.committed, greatest(last.last - 20, 0)) AS start_used
+  FROM partition_assignments a
+  JOIN last ON last.topic = a.topic AND last."partition" = a."partition"
+  LEFT JOIN newest n ON n.group_id = a.group_id AND n.topic = a.topic AND n."partition" = a."partition")
+SELECT group_id, topic, "partition", last, committed, start_used, greatest(last - start_used, 0) AS gap,
+       last + 1 AS resume_at
+FROM g
+"""
+
+SKIP_PROCESSED_SQL = PARSED_LEDGER_SQL + """
+SELECT DISTINCT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM log_records l
+WHERE l.topic = 'seq-data' AND NOT EXISTS (
+  SELECT 1 FROM ledger g WHERE g.topic = l.topic AND g."partition" = l."partition" AND g."offset" = l."offset")
+"""
+
+WRITE_WITH_LEDGER_SQL = PARSED_LEDGER_SQL + """
+SELECT DISTINCT l.topic, l."partition", l."offset", l.value,
+       l.topic || '[' || l."partition"::VARCHAR || ']@' || l."offset"::VARCHAR AS ledger_line
+FROM log_records l
+WHERE l.topic = 'seq-data' AND NOT EXISTS (
+  SELECT 1 FROM ledger g WHERE g.topic = l.topic AND g."partition" = l."partition" AND g."offset" = l."offset")
+"""
+
+READ_FROM_OFFSETS_SQL = PARSED_LEDGER_SQL + """
+, s AS (SELECT "partition", max("offset") + 1 AS start FROM ledger WHERE topic = 'seq-data' GROUP BY ALL)
+SELECT DISTINCT l.topic, l."partition", l."offset", l."timestamp" AT TIME ZONE 'UTC' AS "timestamp", l.value
+FROM log_records l LEFT JOIN s ON s."partition" = l."partition"
+WHERE l.topic = 'seq-data' AND l."offset" >= coalesce(s.start, 0)
+"""
+
+LEDGER_COVERAGE_SQL = PARSED_LEDGER_SQL + """
+, lp AS (SELECT DISTINCT topic, "partition", "offset" FROM ledger),
+logp AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+last AS (SELECT topic, "partition", max("offset") AS last FROM lp GROUP BY ALL),
+rec AS (
+  SELECT lp.topic, lp."partition",
+         count(logp."offset")::BIGINT AS recorded, (count(*) - count(logp."offset"))::BIGINT AS unknown
+  FROM lp LEFT JOIN logp ON logp.topic = lp.topic AND logp."partition" = lp."partition" AND logp."offset" = lp."offset"
+  GROUP BY ALL),
+holes AS (
+  SELECT logp.topic, logp."partition", count(*)::BIGINT AS holes
+  FROM logp JOIN last ON last.topic = logp.topic AND last."partition" = logp."partition"
+  WHERE logp."offset" <= last.last AND NOT EXISTS (
+    SELECT 1 FROM lp WHERE lp.topic = logp.topic AND lp."partition" = logp."partition" AND lp."offset" = logp."offset")
+  GROUP BY ALL)
+SELECT last.topic, last."partition", last.last, rec.recorded, coalesce(holes.holes, 0) AS holes, rec.unknown
+FROM last JOIN rec ON rec.topic = last.topic AND rec."partition" = last."partition"
+LEFT JOIN holes ON holes.topic = last.topic AND holes."partition" = last."partition"
+"""
+
+RESUME_AFTER_RESTART_SQL = PARSED_LEDGER_SQL + NEWEST_COMMIT_SQL + """
+, last AS (SELECT topic, "partition", max("offset") AS last FROM ledger GROUP BY ALL),
+earliest AS (SELECT topic, "partition", min("offset") AS earliest FROM log_records GROUP BY ALL)
+SELECT a.group_id, a.topic, a."partition",
+       CASE WHEN last.last IS NOT NULL THEN last.last + 1 WHEN n.committed IS NOT NULL THEN n.committed
+            ELSE e.earliest END AS resume_offset,
+       CASE WHEN last.last IS NOT NULL THEN 'ledger' WHEN n.committed IS NOT NULL THEN 'commit'
+            WHEN e.earliest IS NOT NULL THEN 'earliest' ELSE 'empty' END AS source
+FROM partition_assignments a
+LEFT JOIN last ON last.topic = a.topic AND last."partition" = a."partition"
+LEFT JOIN newest n ON n.group_id = a.group_id AND n.topic = a.topic AND n."partition" = a."partition"
+LEFT JOIN earliest e ON e.topic = a.topic AND e."partition" = a."partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH x AS (SELECT 1)
+""" + NEWEST_COMMIT_SQL + """
+, b AS (SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS end_offset FROM log_records GROUP BY ALL)
+SELECT a.group_id, a.member_id, a.topic, a."partition", b.end_offset, n.committed,
+       CASE WHEN n.committed IS NOT NULL THEN b.end_offset - n.committed ELSE b.end_offset - b.earliest END AS lag
+FROM partition_assignments a
+LEFT JOIN b ON b.topic = a.topic AND b."partition" = a."partition"
+LEFT JOIN newest n ON n.group_id = a.group_id AND n.topic = a.topic AND n."partition" = a."partition"
+"""

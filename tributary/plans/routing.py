@@ -128,3 +128,15 @@ def route_and_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "ts",
     )
+
+
+# Reference SQL (DuckDB) for the jobs above whose result plain SQL can state.
+
+PARTITION_FIXED_SQL = """
+SELECT DISTINCT topic, "partition", "offset", 0 AS target_partition FROM log_records WHERE topic = 'raw-ingest'
+"""
+
+MERGE_STREAMS_SQL = """
+SELECT DISTINCT "partition" AS source_partition, "offset", decode(key) AS key, "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM log_records WHERE topic = 'keyed-messages' AND "partition" IN (0, 1)
+"""

@@ -25,3 +25,21 @@ def latest_schema_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.compatibility(catalog(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above; tests compare each job with it.
+
+TAG_SCHEMA_SQL = """
+WITH t AS (SELECT DISTINCT topic FROM log_records),
+l AS (SELECT subject, arg_max(schema_id, version) AS schema_id, max(version) AS version
+      FROM schema_catalog GROUP BY subject)
+SELECT t.topic, t.topic || '-value' AS subject, l.schema_id, l.version
+FROM t LEFT JOIN l ON l.subject = t.topic || '-value'
+"""
+
+LATEST_SCHEMA_PER_SUBJECT_SQL = """
+SELECT subject, max(version) AS latest_version, arg_max(schema_id, version) AS schema_id,
+       arg_max(schema_type, version) AS schema_type, arg_max(record_name, version) AS record_name,
+       count(*)::BIGINT AS versions
+FROM schema_catalog GROUP BY subject
+"""

@@ -152,3 +152,47 @@ def assign_offsets(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
         ordering.number_bucket(F.col("request_id"), ordering.OFFSET_BUCKET),
     )
     return placed.select("request_id", "topic", "partition", "offset")
+
+
+# Reference SQL (DuckDB) for the jobs above whose result plain SQL can state.
+
+READ_TOPIC_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", headers
+FROM log_records WHERE topic IN ('sensor-readings', 'seq-data')
+"""
+
+READ_TOPICS_MATCHING_SQL = """
+SELECT topic, count(DISTINCT ("partition", "offset"))::BIGINT AS records FROM log_records
+WHERE topic IN ('person-json', 'no-such-topic') OR regexp_matches(topic, '^mixed-.*')
+GROUP BY topic
+"""
+
+WITH_KEY_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records WHERE topic = 'raw-ingest'),
+n AS (SELECT d.*, row_number() OVER (ORDER BY "partition", "offset") AS n FROM d)
+SELECT topic, "partition", "offset", n::BIGINT AS n, encode('key-' || n::VARCHAR) AS key FROM n
+"""
+
+APPLY_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM log_records),
+a AS (SELECT max("timestamp") AS as_of FROM log_records)
+SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM d, a WHERE "timestamp" >= as_of - INTERVAL 72 HOUR
+"""
+
+HEADER_VALUES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", headers FROM log_records WHERE len(headers) > 0)
+SELECT topic, "partition", "offset",
+       decode(list_filter(headers, lambda h: h.key = 'content-type')[1].value) AS content_type,
+       len(list_filter(headers, lambda h: h.key = 'trace-id'))::INTEGER AS trace_ids,
+       lower(hex(list_filter(headers, lambda h: h.key = 'trace-id')[1].value)) AS first_trace_id
+FROM d
+"""
+
+ASSIGN_OFFSETS_SQL = """
+WITH r AS (SELECT request_id, ((request_id % 4) + 4) % 4 AS p FROM http_requests),
+e AS (SELECT "partition", max("offset") + 1 AS end_offset FROM log_records WHERE topic = 'raw-ingest' GROUP BY "partition")
+SELECT request_id, 'raw-ingest' AS topic, p::INTEGER AS "partition",
+       (coalesce(e.end_offset, 0) + row_number() OVER (PARTITION BY p ORDER BY request_id) - 1)::BIGINT AS "offset"
+FROM r LEFT JOIN e ON e."partition" = r.p
+"""
