@@ -9,12 +9,17 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 from datetime import datetime, timezone
 
 import pytest
 
 from tributary.session import build_session
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
