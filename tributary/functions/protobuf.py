@@ -274,7 +274,9 @@ def decoder(msg: Message):
     def decode(payloads: pa.Array) -> pa.Array:
         return pa.array([decode_bytes(p, msg) for p in payloads.to_pylist()], type=arrow_type)
 
-    return decode
+    # Marked non-deterministic only so the optimizer never copies the call into
+    # a pushed-down filter, which would decode every payload twice.
+    return decode.asNondeterministic()
 
 
 def encoder(msg: Message):
@@ -284,7 +286,7 @@ def encoder(msg: Message):
     def encode(rows: pa.Array) -> pa.Array:
         return pa.array([None if r is None else encode_dict(r, msg) for r in rows.to_pylist()], type=pa.binary())
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def decode(payload: Column | str, msg: Message) -> Column:

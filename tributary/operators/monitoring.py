@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.session import materialize
+
 
 def partition_skew(positions: DataFrame) -> DataFrame:
     """Per topic: partitions with records, records, largest partition and its share against even."""
@@ -112,7 +114,9 @@ def approx_hot_keys(log: DataFrame, report_fraction: float = 0.01, error_fractio
         marker = pd.DataFrame({"key": [None], "est": [0], "rows": [rows]})
         yield pd.concat([out, marker], ignore_index=True).astype({"est": "int64", "rows": "int64"})
 
-    summaries = log.select("key").mapInPandas(summarize, schema)
+    # The summaries (at most k + 1 rows per task) are written once, so the log
+    # is read in a single pass by both the merge and the total.
+    summaries = materialize(log.select("key").mapInPandas(summarize, schema))
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
     total = merged.where(F.col("key").isNull()).agg(F.sum("rows")).scalar()
     threshold = (F.lit(report_fraction) - F.lit(error_fraction)) * total

@@ -140,20 +140,21 @@ def consumer_lag(assignments: DataFrame, commits: DataFrame, log_positions: Data
 
 
 def ledger_coverage(positions: DataFrame, log_positions: DataFrame) -> DataFrame:
-    """Per ledger partition: last offset, recorded and unknown ledger offsets, and log holes below last."""
-    ledger = positions.select(*POSITION).distinct()
-    log = log_positions.select(*POSITION).distinct()
+    """Per ledger partition: last offset, recorded and unknown ledger offsets, and log holes below last.
+
+    One full outer join of ledger and log positions (shuffled on the position)
+    and one aggregate; the per-partition ``last`` is a small table joined back.
+    """
+    ledger = positions.select(*POSITION).distinct().withColumn("_in_ledger", F.lit(True))
     last = ledger.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
-    in_log = ledger.join(log.withColumn("_in_log", F.lit(True)), POSITION, "left")
-    counted = in_log.groupBy("topic", "partition").agg(
-        F.sum(F.when(F.col("_in_log"), 1).otherwise(0)).cast("bigint").alias("recorded"),
-        F.sum(F.when(F.col("_in_log").isNull(), 1).otherwise(0)).cast("bigint").alias("unknown"),
-    )
-    below = _on_partition(log, last, "inner").where(F.col("offset") <= F.col("last")).drop("last")
-    holes = below.join(ledger, POSITION, "left_anti").groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("holes")
-    )
-    out = _on_partition(_on_partition(last, counted, "inner"), holes, "left")
-    return out.select(
-        "topic", "partition", "last", "recorded", F.coalesce(F.col("holes"), F.lit(0)).alias("holes"), "unknown"
+    log = _on_partition(log_positions.select(*POSITION).distinct(), last.select("topic", "partition"), "left_semi")
+    both = ledger.join(log.withColumn("_in_log", F.lit(True)), POSITION, "full_outer")
+    with_last = _on_partition(both, last, "inner")
+    in_ledger = F.coalesce(F.col("_in_ledger"), F.lit(False))
+    in_log = F.coalesce(F.col("_in_log"), F.lit(False))
+    return with_last.groupBy("topic", "partition").agg(
+        F.first("last").alias("last"),
+        F.count_if(in_ledger & in_log).alias("recorded"),
+        F.count_if(in_log & ~in_ledger & (F.col("offset") <= F.col("last"))).alias("holes"),
+        F.count_if(in_ledger & ~in_log).alias("unknown"),
     )

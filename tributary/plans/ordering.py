@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.operators import ordering, sequencing
 from tributary.operators.routing import valid_events
 from tributary.plans.common import decoded_messages, decoded_sequence
+from tributary.session import materialize
 
 DELAY_US = 5_000_000
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_events(decoded_messages(spark, data_dir))
+    return materialize(valid_events(decoded_messages(spark, data_dir)).drop("value", "envelope_key"))
+
+
+def _sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(decoded_sequence(spark, data_dir))
 
 
 def reorder_by_time(spark: SparkSession, data_dir: str, delay_us: int = DELAY_US) -> DataFrame:
@@ -33,15 +38,15 @@ def late_events(spark: SparkSession, data_dir: str, delay_us: int = DELAY_US) ->
 
 
 def resequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    released = sequencing.resequence(decoded_sequence(spark, data_dir))
+    released = sequencing.resequence(_sequence(spark, data_dir))
     return released.select("scope", "seq", "partition", "offset", "name", "release_offset", "emit_seq")
 
 
 def pending_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    held = sequencing.pending(decoded_sequence(spark, data_dir))
+    held = sequencing.pending(_sequence(spark, data_dir))
     return held.select("scope", "seq", "partition", "offset", "waiting_for")
 
 
 def sequence_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequencing.gap_report(decoded_sequence(spark, data_dir).select("scope", "seq", "partition", "offset"))
+    return sequencing.gap_report(_sequence(spark, data_dir).select("scope", "seq", "partition", "offset"))
 

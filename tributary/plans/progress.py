@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tributary.envelope import POSITION, position_text, read_log, read_table
 from tributary.operators import progress, sequencing
 from tributary.plans.common import decoded_sequence, topic_records
-from tributary.session import run_dir
+from tributary.session import materialize, run_dir
 from tributary.sinks.tables import write_table
 from tributary.sources.topics import read_from_offsets as read_from_starts
 
@@ -110,7 +110,7 @@ def ordered_resumable_consume(spark: SparkSession, data_dir: str, target: str |
     Rows are stored with their position and ledger line in one write; a
     rerun stores nothing twice.
     """
-    released = sequencing.resequence(decoded_sequence(spark, data_dir))
+    released = sequencing.resequence(materialize(decoded_sequence(spark, data_dir)))
     fresh = progress.skip_processed(released, _ledger(spark, data_dir))
     rows = fresh.select("scope", "seq", "topic", "partition", "offset", "name", "emit_seq")
     stored = store_with_ledger(rows, target or run_dir(spark, "tables", "seq-data-ordered"))

@@ -20,6 +20,7 @@ from tributary.functions import partitioning
 from tributary.operators import ordering
 from tributary.operators.routing import route, valid_events
 from tributary.plans.common import decoded_messages, topic_records
+from tributary.session import materialize
 
 # The device key that carries a large share of the log, and the partition count
 # used when isolating it.
@@ -111,7 +112,7 @@ def route_and_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     source partition and offset.
     """
     routed, _ = _routed(spark, data_dir)
-    kept = valid_events(routed)
+    kept = materialize(valid_events(routed).drop("value", "envelope_key"))
     ordered = ordering.row_number_in_scope(
         kept,
         ["target_topic", "target_partition"],

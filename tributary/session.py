@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove reliable-checkpoint files once the DataFrame that wrote them is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -74,3 +76,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one decoded input feeds several branches of a plan (counts,
+    joins and windows over the same rows), so the scan and decode run once.
+    The files go to the shared checkpoint folder and survive executor loss.
+    """
+    return df.checkpoint(eager=True)
