@@ -6,6 +6,7 @@
 * ``commit_gap``                processing ahead of the newest commit, and where to resume
 * ``skip_processed``            drop records already in the ledger
 * ``write_with_ledger``         store records with their position; the ledger derives from them
+* ``resume_commit_offsets``     the offsets a restart commits, one row each
 * ``read_from_offsets``         read each partition from its resume offset
 * ``ledger_coverage``           how much of the log below the last offset is recorded
 * ``resume_after_restart``      resume offset and its source per assignment
@@ -76,6 +77,11 @@ def write_with_ledger(spark: SparkSession, data_dir: str, target: str | None = N
     return stored.select("topic", "partition", "offset", "value", "ledger_line")
 
 
+def resume_commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets a restart commits per assignment: ``start_used + 1 .. last``, then ``last + 1``."""
+    return progress.offsets_to_commit(commit_gap(spark, data_dir))
+
+
 def read_from_offsets(spark: SparkSession, data_dir: str, topic: str = "seq-data") -> DataFrame:
     ledger = _ledger(spark, data_dir).where(F.col("topic") == topic)
     starts = progress.ledger_last(ledger).select("topic", "partition", (F.col("last") + 1).alias("start"))
@@ -241,3 +247,11 @@ FROM partition_assignments a
 LEFT JOIN b ON b.topic = a.topic AND b."partition" = a."partition"
 LEFT JOIN newest n ON n.group_id = a.group_id AND n.topic = a.topic AND n."partition" = a."partition"
 """
+
+RESUME_COMMIT_OFFSETS_SQL = COMMIT_GAP_SQL.replace(
+    "SELECT group_id, topic, \"partition\", last, committed, start_used, greatest(last - start_used, 0) AS gap,\n"
+    "       last + 1 AS resume_at\nFROM g",
+    "SELECT group_id, topic, \"partition\",\n"
+    "       unnest(CASE WHEN last - start_used > 0 THEN range(start_used + 1, last + 2) ELSE [last + 1] END) AS \"offset\"\n"
+    "FROM g",
+)

@@ -43,4 +43,5 @@ REFERENCE_SQL = {
     "ledger_coverage": (progress.ledger_coverage, progress.LEDGER_COVERAGE_SQL),
     "resume_after_restart": (progress.resume_after_restart, progress.RESUME_AFTER_RESTART_SQL),
     "consumer_lag": (progress.consumer_lag, progress.CONSUMER_LAG_SQL),
+    "resume_commit_offsets": (progress.resume_commit_offsets, progress.RESUME_COMMIT_OFFSETS_SQL),
 }
