@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import zlib
 from collections import Counter
 
@@ -10,7 +12,8 @@ import pytest
 
 import plain
 from conftest import normalized_rows
-from tributary.plans import codec, documents, ordering, routing, topics
+from tributary.functions.ledger import LINE_PATTERN
+from tributary.plans import codec, documents, ordering, progress, routing, topics
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -257,3 +260,54 @@ def test_with_headers_and_log_lines(spark, data_dir):
         if r["topic"] == "person-json" or r["topic"].startswith("mixed-")
     )
     assert lines == want
+
+
+def test_unwrap_or_drop(spark, data_dir):
+    cat = plain.catalog(data_dir)
+    want = []
+    for r in plain.positions(data_dir, "user-json-schema"):
+        framed = plain.unframe(r["value"], cat, types=("JSON",))
+        doc = plain.json_object(framed[2]) if framed else None
+        if doc is None:
+            continue
+        name = doc.get("name") if isinstance(doc.get("name"), str) else None
+        num = doc.get("favorite_number")
+        num = num if isinstance(num, int) and not isinstance(num, bool) else None
+        color = doc.get("favorite_color") if isinstance(doc.get("favorite_color"), str) else None
+        want.append((r["topic"], r["partition"], r["offset"], framed[1]["version"], name, num, color))
+    got = codec.unwrap_or_drop(spark, data_dir).collect()
+    assert normalized_rows(got) == normalized_rows(want)
+
+
+def test_sensor_reading_timeline(spark, data_dir):
+    cat = plain.catalog(data_dir)
+    groups: dict = {}
+    for r in plain.positions(data_dir, "sensor-readings"):
+        framed = plain.unframe(r["value"], cat, record_names={"demo.domain.v1.SensorReading"})
+        msg = plain.parse("SensorReading", framed[2]) if framed else None
+        if msg is None or not msg.HasField("device") or msg.dateTime == 0:
+            continue
+        hour_us = (msg.dateTime // 1000) // 3_600_000_000 * 3_600_000_000
+        groups.setdefault((msg.device.deviceID, hour_us), []).append(msg.reading)
+    got = {
+        (g.device_id, int(g.hour.timestamp()) * 1_000_000): (g.readings, g.min_reading, g.max_reading)
+        for g in codec.sensor_reading_timeline(spark, data_dir).collect()
+    }
+    want = {k: (len(v), min(v), max(v)) for k, v in groups.items() if not any(plain.is_nan(x) for x in v)}
+    for k, v in want.items():
+        assert got[k] == v, k
+    assert set(got) == set(groups)
+
+
+def test_ordered_resumable_consume(spark, data_dir):
+    released, _, _ = plain.resequence(plain.decoded_sequence(data_dir))
+    done = set()
+    pattern = re.compile(LINE_PATTERN.replace(r"\z", r"\Z"))
+    for row in plain.rows(data_dir, "ledger_lines"):
+        m = pattern.match(re.sub(r"[ \t\r]+\Z", "", row["line"]))
+        if m and int(m.group(2)) < 2**31 and int(m.group(3)) < 2**63:
+            done.add((m.group(1), int(m.group(2)), int(m.group(3))))
+    want = [(r["scope"], r["seq"], "seq-data", r["partition"], r["offset"], r["name"], r["emit_seq"])
+            for r in released if ("seq-data", r["partition"], r["offset"]) not in done]
+    got = progress.ordered_resumable_consume(spark, data_dir, tempfile.mkdtemp(prefix="tributary-orc-")).collect()
+    assert normalized_rows(got) == normalized_rows(want)

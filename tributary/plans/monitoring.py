@@ -23,7 +23,7 @@ from tributary.envelope import UNFRAMED_TOPICS, read_log
 from tributary.functions.frame import INDEX_LONG, binary_lit, frame, unframe
 from tributary.operators import monitoring
 from tributary.plans.common import catalog, topic_records
-from tributary.sinks.tables import write_table
+from tributary.sinks.tables import read_stored, write_table
 from tributary.session import run_dir
 
 
@@ -97,8 +97,9 @@ def bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_frames(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write framed records that fail a frame check, with the reason and original bytes, to their own table."""
     path = target or run_dir(spark, "quarantine", "bad-frames")
-    write_table(bad_frames(spark, data_dir), path, key=["topic", "partition", "offset"], partition_by=["topic"])
-    return spark.read.parquet(path).select("topic", "partition", "offset", "error", "value")
+    bad = bad_frames(spark, data_dir)
+    write_table(bad, path, key=["topic", "partition", "offset"], partition_by=["topic"])
+    return read_stored(spark, path, bad.schema).select("topic", "partition", "offset", "error", "value")
 
 
 def frame_values(spark: SparkSession, data_dir: str) -> DataFrame:

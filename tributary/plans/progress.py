@@ -23,7 +23,7 @@ from tributary.envelope import POSITION, position_text, read_log, read_table
 from tributary.operators import progress, sequencing
 from tributary.plans.common import decoded_sequence, topic_records
 from tributary.session import materialize, run_dir
-from tributary.sinks.tables import write_table
+from tributary.sinks.tables import read_stored, write_table
 from tributary.sources.topics import read_from_offsets as read_from_starts
 
 
@@ -67,7 +67,7 @@ def store_with_ledger(records: DataFrame, path: str) -> DataFrame:
     """
     rows = records.withColumn("ledger_line", position_text("topic", "partition", "offset"))
     write_table(rows, path, key=POSITION, partition_by=["topic"])
-    return records.sparkSession.read.parquet(path).select(*rows.columns)
+    return read_stored(records.sparkSession, path, rows.schema).select(*rows.columns)
 
 
 def write_with_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

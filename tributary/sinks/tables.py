@@ -28,6 +28,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table written by :func:`write_table` with its known schema (empty when nothing was stored)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -53,7 +61,7 @@ def write_table(
 def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The current snapshot of a versioned table and its version number (0 when empty)."""
     stored = read_if_exists(spark, path)
-    if stored is None:
+    if stored is None or VERSION not in stored.columns:
         return None, 0
     version = stored.agg(F.max(VERSION)).first()[0] or 0
     return stored.where(F.col(VERSION) == version).drop(VERSION), int(version)
@@ -78,6 +86,7 @@ def merge_latest(
     newest = combined.groupBy(*key).agg(
         F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")
     ).select(*key, "_row.*")
-    newest.withColumn(VERSION, F.lit(version + 1)).write.mode("append").partitionBy(VERSION).parquet(path)
-    snapshot, _ = latest_version(spark, path)
-    return snapshot
+    snapshot = newest.withColumn(VERSION, F.lit(version + 1))
+    snapshot.write.mode("append").partitionBy(VERSION).parquet(path)
+    stored = read_stored(spark, path, snapshot.schema)
+    return stored.where(F.col(VERSION) == version + 1).drop(VERSION)

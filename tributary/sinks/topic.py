@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tributary.envelope import ENVELOPE, ENVELOPE_COLUMNS, POSITION
 from tributary.operators import ordering
-from tributary.sinks.tables import write_table
+from tributary.sinks.tables import read_stored, write_table
 
 
 def write_topic(records: DataFrame, path: str) -> DataFrame:
     """Append envelope rows to the topic folder at ``path``; return the folder's contents."""
     write_table(records.select(*ENVELOPE_COLUMNS), path, key=POSITION, partition_by=["topic", "partition"])
-    return records.sparkSession.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
+    return read_stored(records.sparkSession, path, ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
 def end_offsets(log: DataFrame) -> DataFrame:
