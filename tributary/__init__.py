@@ -12,4 +12,12 @@ the envelope schema) as an ordinary DataFrame, batch or streaming, and offers:
 * ``streaming`` Structured Streaming versions of the stateful jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's code with the tasks that use it (Arrow UDFs, state
+# functions), so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["envelope", "session"]
