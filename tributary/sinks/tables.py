@@ -58,12 +58,16 @@ def write_table(
     return fresh
 
 
-def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The current snapshot of a versioned table and its version number (0 when empty)."""
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot of a versioned table (below ``below`` if given) and its number (0 when none)."""
     stored = read_if_exists(spark, path)
     if stored is None or VERSION not in stored.columns:
         return None, 0
-    version = stored.agg(F.max(VERSION)).first()[0] or 0
+    if below is not None:
+        stored = stored.where(F.col(VERSION) < below)
+    version = stored.agg(F.max(VERSION)).first()[0]
+    if version is None:
+        return None, 0
     return stored.where(F.col(VERSION) == version).drop(VERSION), int(version)
 
 
@@ -72,21 +76,25 @@ def merge_latest(
     path: str,
     key: Sequence[str],
     order: Sequence[str],
+    version: int | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the versioned table at ``path``, keeping the newest row per key.
 
     "Newest" is the greatest ``order`` tuple.  Merging the same rows again, or
-    older ones, leaves every key's row unchanged.  Returns the new snapshot.
+    older ones, leaves every key's row unchanged.  With ``version`` given (a
+    micro-batch id), the snapshot is built from the newest version below it
+    and replaces that version if it exists, so a replayed batch writes the same
+    snapshot again.  Returns the new snapshot.
     """
     spark = updates.sparkSession
-    current, version = latest_version(spark, path)
+    current, latest = latest_version(spark, path, below=version)
+    version = latest + 1 if version is None else version
     columns = updates.columns
     combined = updates if current is None else updates.unionByName(current.select(*columns))
     rest = [c for c in columns if c not in key]
     newest = combined.groupBy(*key).agg(
         F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")
     ).select(*key, "_row.*")
-    snapshot = newest.withColumn(VERSION, F.lit(version + 1))
-    snapshot.write.mode("append").partitionBy(VERSION).parquet(path)
-    stored = read_stored(spark, path, snapshot.schema)
-    return stored.where(F.col(VERSION) == version + 1).drop(VERSION)
+    newest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+    stored = read_stored(spark, path, newest.withColumn(VERSION, F.lit(version)).schema)
+    return stored.where(F.col(VERSION) == version).drop(VERSION)
