@@ -29,7 +29,9 @@ PROTO_GOLDENS = [
 @pytest.mark.parametrize("msg,row,hexed", PROTO_GOLDENS)
 def test_protobuf_goldens(msg, row, hexed):
     assert protobuf.encode_dict(row, msg).hex() == hexed
+    assert protobuf.encode_plain(row, msg).hex() == hexed
     assert protobuf.decode_bytes(bytes.fromhex(hexed), msg) == row
+    assert protobuf.decode_plain(bytes.fromhex(hexed), msg) == row
 
 
 def test_protobuf_edge_cases():
@@ -41,9 +43,14 @@ def test_protobuf_edge_cases():
     assert back["code_postal"] == -1 and back["mytest"] == {"text": ""} and back["name"] == ""
     # Absent nested message decodes as null; absent scalars as defaults.
     assert protobuf.decode_bytes(b"", protobuf.SENSOR_READING) == {"device": None, "dateTime": 0, "reading": 0.0}
-    # A cut-off payload, a bad varint, a group and invalid UTF-8 are not complete wire format.
-    for bad in ["0a0672", "10ffffffffffffffffffff01", "0b", "0a02ff61"]:
+    # A cut-off payload, a bad varint, an unbalanced group and invalid UTF-8 are not complete wire format;
+    # both decoders agree, and a balanced group is skipped like an unknown field.
+    for bad in ["0a0672", "10ffffffffffffffffffff01", "0b", "0a02ff61", "0b14", "0c"]:
         assert protobuf.decode_bytes(bytes.fromhex(bad), protobuf.PERSON_V2) is None, bad
+        assert protobuf.decode_plain(bytes.fromhex(bad), protobuf.PERSON_V2) is None, bad
+    for ok in ["0b0c", "0a01780b08010c", "0a0178"]:
+        want = protobuf.decode_bytes(bytes.fromhex(ok), protobuf.PERSON_V2)
+        assert want is not None and protobuf.decode_plain(bytes.fromhex(ok), protobuf.PERSON_V2) == want, ok
     # Unknown fields are skipped.
     assert protobuf.decode_bytes(bytes.fromhex("0a01311801"), protobuf.KEYED_MESSAGE) == {"key": "1", "text": ""}
     nan = protobuf.encode_dict({"device": None, "dateTime": 5, "reading": float("nan")}, protobuf.SENSOR_READING)
