@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.envelope import POSITION, distinct_positions, read_log, read_table, utf8_text
@@ -25,15 +25,20 @@ def topic_records(
     data_dir: str,
     topics: Sequence[str] | None,
     columns: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
     """Distinct positions of ``topics`` (all topics when None) with ``columns``.
 
     The topic filter and the column list reach the Parquet scan; only the
-    selected columns travel through the de-duplicating shuffle.
+    selected columns travel through the de-duplicating shuffle.  ``where``
+    is applied before the shuffle: copies of a position are identical, so
+    filtering first gives the same rows while shuffling fewer.
     """
     log = read_log(spark, data_dir)
     if topics is not None:
         log = log.where(F.col("topic").isin(list(topics)))
+    if where is not None:
+        log = log.where(where)
     cols = list(dict.fromkeys([*POSITION, *columns]))
     return distinct_positions(log.select(*cols))
 

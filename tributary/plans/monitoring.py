@@ -32,7 +32,8 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.hot_key_report(topic_records(spark, data_dir, None, ["key"]))
+    keyed = topic_records(spark, data_dir, None, ["key"], where=F.col("key").isNotNull())
+    return monitoring.hot_key_report(keyed)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,8 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (topic, schema id) of magic-byte values, with subject and version when registered."""
-    records = topic_records(spark, data_dir, None, ["value"]).where(
-        (F.octet_length("value") >= 5) & (F.col("value").substr(1, 1) == binary_lit(b"\x00"))
-    )
+    framed = (F.octet_length("value") >= 5) & (F.col("value").substr(1, 1) == binary_lit(b"\x00"))
+    records = topic_records(spark, data_dir, None, ["value"], where=framed)
     checked = unframe(records, catalog(spark, data_dir))
     return checked.groupBy("topic", "schema_id").agg(
         F.first("subject", ignorenulls=True).alias("subject"),

@@ -29,7 +29,7 @@ RESERVED_PARTITIONS = 3
 
 
 def _records_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = topic_records(spark, data_dir, None, ["key"]).where(F.col("key").isNotNull())
+    keyed = topic_records(spark, data_dir, None, ["key"], where=F.col("key").isNotNull())
     return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
 
 

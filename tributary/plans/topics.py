@@ -69,7 +69,7 @@ def with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = topic_records(spark, data_dir, None, ["headers"]).where(F.size("headers") > 0)
+    records = topic_records(spark, data_dir, None, ["headers"], where=F.size("headers") > 0)
     return records.select(
         "topic",
         "partition",
