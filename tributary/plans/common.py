@@ -17,6 +17,7 @@ from tributary.operators import serde
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered schemas table."""
     return read_table(spark, data_dir, "schema_catalog")
 
 

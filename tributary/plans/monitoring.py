@@ -28,10 +28,12 @@ from tributary.session import run_dir
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: partitions, records, largest partition and its share against an even split."""
     return monitoring.partition_skew(topic_records(spark, data_dir, None, []))
 
 
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: the key with the most records and its share of the topic's keyed records."""
     keyed = topic_records(spark, data_dir, None, ["key"], where=F.col("key").isNotNull())
     return monitoring.hot_key_report(keyed)
 
@@ -42,19 +44,23 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: HyperLogLog estimate of distinct keys (1% relative standard deviation)."""
     return monitoring.approx_distinct_keys(read_log(spark, data_dir).select("topic", "key"))
 
 
 def topic_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and value bytes per topic and event-time hour."""
     records = topic_records(spark, data_dir, None, ["timestamp", "value"])
     return monitoring.topic_volume_by_hour(records)
 
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions delivered more than once, with the number of deliveries."""
     return monitoring.redeliveries(read_log(spark, data_dir).select("topic", "partition", "offset"))
 
 
 def partition_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: earliest and end offsets, records held and offset holes."""
     return monitoring.partition_end_offsets(topic_records(spark, data_dir, None, []))
 
 
@@ -83,11 +89,13 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unframe_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema id, header length and payload of each framed value, or why it is not a valid frame."""
     checked = unframe(_framed(spark, data_dir, ["value"]), catalog(spark, data_dir))
     return checked.select("topic", "partition", "offset", "schema_id", "header_len", "payload", "error")
 
 
 def bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Framed records that fail a frame check, with the reason and the original bytes."""
     checked = unframe(_framed(spark, data_dir, ["value"]), catalog(spark, data_dir))
     return checked.where(F.col("error").isNotNull() & F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "error", "value"

@@ -28,25 +28,30 @@ def _sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_by_time(spark: SparkSession, data_dir: str, delay_us: int = DELAY_US) -> DataFrame:
+    """Decoded keyed-messages events released per partition in event-time order after the delay."""
     released = ordering.reorder_by_time(_events(spark, data_dir), delay_us)
     return released.select("partition", "offset", "key", "name", "ts", "release_ts", "is_late", "emit_seq")
 
 
 def late_events(spark: SparkSession, data_dir: str, delay_us: int = DELAY_US) -> DataFrame:
+    """Events arriving more than the delay behind the newest event already seen in their partition."""
     late = ordering.late_events(_events(spark, data_dir), delay_us)
     return late.select("partition", "offset", "ts", "seen_ts", "lateness_us")
 
 
 def resequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """seq-data records released per producer in gapless sequence order from 0."""
     released = sequencing.resequence(_sequence(spark, data_dir))
     return released.select("scope", "seq", "partition", "offset", "name", "release_offset", "emit_seq")
 
 
 def pending_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """seq-data records still held behind a gap, and the number each producer waits for."""
     held = sequencing.pending(_sequence(spark, data_dir))
     return held.select("scope", "seq", "partition", "offset", "waiting_for")
 
 
 def sequence_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer: released, held, missing and duplicate sequence numbers."""
     return sequencing.gap_report(_sequence(spark, data_dir).select("scope", "seq", "partition", "offset"))
 

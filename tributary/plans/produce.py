@@ -52,6 +52,7 @@ def _append(records: DataFrame, log: DataFrame, order_col: str) -> DataFrame:
 
 
 def sensor_records(readings: DataFrame, catalog_df: DataFrame, log: DataFrame) -> DataFrame:
+    """Framed, keyed and partitioned SensorReading records with offsets after the topic's end."""
     distinct = readings.dropDuplicates(["reading_id"])
     device_id = F.col("device.deviceID")
     key = F.when(F.col("device").isNotNull() & (device_id != ""), F.encode(device_id, "UTF-8"))
@@ -71,6 +72,7 @@ def sensor_records(readings: DataFrame, catalog_df: DataFrame, log: DataFrame) -
 
 
 def produce_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode sensor_readings as framed Protobuf records for the sensor-readings topic."""
     records = sensor_records(
         read_table(spark, data_dir, "sensor_readings"), catalog(spark, data_dir), read_log(spark, data_dir)
     )
@@ -78,6 +80,7 @@ def produce_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def produce_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each person's latest state as framed Protobuf Person v2 for person-proto."""
     people = latest_people(read_table(spark, data_dir, "people"))
     key = F.encode(F.col("person_id").cast("string"), "UTF-8")
     payload = protobuf.encode(
@@ -114,6 +117,7 @@ def json_string(s: Column) -> Column:
 
 
 def produce_json_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People as bare JSON name and age values with counter keys key-N."""
     people = read_table(spark, data_dir, "people").withColumn("topic", F.lit("person-json"))
     numbered = ordering.row_number_in_scope(
         people,
@@ -151,6 +155,7 @@ def produce_user_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def produce_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's latest state as a framed Avro Record (name, age)."""
     people = latest_people(read_table(spark, data_dir, "people"))
     age = F.when(~F.isnan("age"), F.col("age").try_cast("bigint"))
     kept = people.withColumn("_age", age).where(F.col("name").isNotNull() & F.col("_age").isNotNull())
@@ -161,6 +166,7 @@ def produce_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_text(age: Column) -> Column:
+    """An age as template text: truncated toward zero, 'NaN' for NaN."""
     return (
         F.when(age.isNull(), F.lit("null"))
         .when(F.isnan(age), F.lit("NaN"))
@@ -169,12 +175,14 @@ def age_text(age: Column) -> Column:
 
 
 def produce_string_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People rendered as templated UTF-8 text values, age as text."""
     people = read_table(spark, data_dir, "people").where(F.col("name").isNotNull())
     value = F.concat(F.lit('{"name": "'), F.col("name"), F.lit('", "age": "'), age_text(F.col("age")), F.lit('"}'))
     return people.select("person_id", "updated_ts", F.encode(value, "UTF-8").alias("value"))
 
 
 def produce_mixed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person and Address records multiplexed in one topic, each with its own schema id."""
     people = latest_people(read_table(spark, data_dir, "people"))
     cat = catalog(spark, data_dir)
     person = people.select(

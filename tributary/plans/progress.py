@@ -32,19 +32,23 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger lines parsed into positions, with invalid lines flagged."""
     parsed = progress.parse_ledger(read_table(spark, data_dir, "ledger_lines"))
     return parsed.select("entry_id", "member_id", "line_no", "topic", "partition", "offset", "valid")
 
 
 def last_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: highest ledger offset, offset of the newest line, and line count."""
     return progress.last_processed(_ledger(spark, data_dir))
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignment found in the ledger: resume one past the highest processed offset."""
     return progress.resume_positions(read_table(spark, data_dir, "partition_assignments"), _ledger(spark, data_dir))
 
 
 def commit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignment in the ledger: how far processing runs ahead of the newest commit."""
     return progress.commit_gap(
         read_table(spark, data_dir, "partition_assignments"),
         _ledger(spark, data_dir),
@@ -53,6 +57,7 @@ def commit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """seq-data records whose exact position is not in the ledger."""
     records = topic_records(spark, data_dir, ["seq-data"], ["key", "value", "timestamp"])
     return progress.skip_processed(records, _ledger(spark, data_dir)).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
@@ -71,6 +76,7 @@ def store_with_ledger(records: DataFrame, path: str) -> DataFrame:
 
 
 def write_with_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store unprocessed seq-data records with their position; the ledger derives from them."""
     records = topic_records(spark, data_dir, ["seq-data"], ["value"])
     fresh = progress.skip_processed(records, _ledger(spark, data_dir)).select("topic", "partition", "offset", "value")
     stored = store_with_ledger(fresh, target or run_dir(spark, "tables", "seq-data-stored"))
@@ -83,6 +89,7 @@ def resume_commit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_from_offsets(spark: SparkSession, data_dir: str, topic: str = "seq-data") -> DataFrame:
+    """seq-data from each partition's resume offset (after the ledger), or from 0."""
     ledger = _ledger(spark, data_dir).where(F.col("topic") == topic)
     starts = progress.ledger_last(ledger).select("topic", "partition", (F.col("last") + 1).alias("start"))
     records = topic_records(spark, data_dir, [topic], ["timestamp", "value"])
@@ -90,10 +97,12 @@ def read_from_offsets(spark: SparkSession, data_dir: str, topic: str = "seq-data
 
 
 def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger partition: last offset, recorded and unknown offsets, and holes below last."""
     return progress.ledger_coverage(_ledger(spark, data_dir), read_log(spark, data_dir).select(*POSITION))
 
 
 def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignment: resume after the ledger, else at the newest commit, else at the start."""
     return progress.resume_after_restart(
         read_table(spark, data_dir, "partition_assignments"),
         _ledger(spark, data_dir),
@@ -103,6 +112,7 @@ def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignment: offsets between the newest commit (or the start) and the partition's end."""
     return progress.consumer_lag(
         read_table(spark, data_dir, "partition_assignments"),
         read_table(spark, data_dir, "commit_log"),

@@ -15,15 +15,18 @@ from tributary.plans.common import catalog
 
 
 def tag_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic with the latest schema id and version of its ``<topic>-value`` subject."""
     topics = read_log(spark, data_dir).select("topic").distinct()
     return schemas.tag_topics(topics, catalog(spark, data_dir))
 
 
 def latest_schema_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's newest version, its id, type and record, and the version count."""
     return schemas.latest_per_subject(catalog(spark, data_dir))
 
 
 def schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each schema version checked against the previous one: only added fields are compatible."""
     return schemas.compatibility(catalog(spark, data_dir))
 
 

@@ -30,12 +30,14 @@ RETENTION_HOURS = 72
 
 
 def read_topic(spark: SparkSession, data_dir: str, topics=("sensor-readings", "seq-data"), start: str = "earliest") -> DataFrame:
+    """Envelope rows of the named topics from the earliest position, one per position."""
     return read_topics(read_log(spark, data_dir), list(topics), start)
 
 
 def read_topics_matching(
     spark: SparkSession, data_dir: str, entries=("person-json", "^mixed-.*", "no-such-topic")
 ) -> DataFrame:
+    """Record counts of topics selected by literal names and ``^`` regexes."""
     selected = read_log(spark, data_dir).where(topic_selector(list(entries)))
     positions = selected.select("topic", "partition", "offset").distinct()
     return positions.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
@@ -58,17 +60,20 @@ def log_topic_messages(spark: SparkSession, data_dir: str, entries=("person-json
 
 
 def write_topic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the log to a topic folder partitioned by topic and partition (idempotent)."""
     path = target or run_dir(spark, "topics")
     return topic_sink.write_topic(read_log(spark, data_dir), path)
 
 
 def with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """keyed-messages headers with the event time appended as an 8-byte header."""
     records = topic_records(spark, data_dir, ["keyed-messages"], ["timestamp", "headers"])
     appended = hdr.append_header("headers", hdr.EVENT_TIME_HEADER, hdr.event_time_bytes("timestamp"))
     return records.select("topic", "partition", "offset", appended.alias("headers"))
 
 
 def header_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content type and trace ids read from each record's headers."""
     records = topic_records(spark, data_dir, None, ["headers"], where=F.size("headers") > 0)
     return records.select(
         "topic",
@@ -93,6 +98,7 @@ def counter_keys(records: DataFrame, bucket_width: int = ordering.OFFSET_BUCKET)
 
 
 def with_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter keys key-N for raw-ingest records, in partition and offset order."""
     records = topic_records(spark, data_dir, ["raw-ingest"], [])
     return counter_keys(records).select("topic", "partition", "offset", "n", "key")
 
