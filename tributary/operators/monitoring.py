@@ -42,10 +42,10 @@ def hot_key_report(positions: DataFrame) -> DataFrame:
 
 
 def topic_volume_by_hour(positions: DataFrame) -> DataFrame:
-    """Records and value bytes per topic and event-time hour (UTC)."""
+    """Records and value bytes per topic and event-time hour (UTC); needs ``value_len`` per position."""
     return positions.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("value_len"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
 
 

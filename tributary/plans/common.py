@@ -25,23 +25,27 @@ def topic_records(
     spark: SparkSession,
     data_dir: str,
     topics: Sequence[str] | None,
-    columns: Sequence[str],
+    columns: Sequence[str | Column],
     where: Column | None = None,
 ) -> DataFrame:
     """Distinct positions of ``topics`` (all topics when None) with ``columns``.
 
     The topic filter and the column list reach the Parquet scan; only the
-    selected columns travel through the de-duplicating shuffle.  ``where``
-    is applied before the shuffle: copies of a position are identical, so
-    filtering first gives the same rows while shuffling fewer.
+    selected columns travel through the de-duplicating shuffle.  ``columns``
+    may hold expressions (with aliases), computed before the shuffle, and
+    ``where`` is applied before it: copies of a position are identical, so
+    deriving and filtering first gives the same rows while shuffling less,
+    for example a value's length instead of the value.
     """
     log = read_log(spark, data_dir)
     if topics is not None:
         log = log.where(F.col("topic").isin(list(topics)))
     if where is not None:
         log = log.where(where)
-    cols = list(dict.fromkeys([*POSITION, *columns]))
-    return distinct_positions(log.select(*cols))
+    names = [c for c in columns if isinstance(c, str)]
+    exprs = [c for c in columns if not isinstance(c, str)]
+    cols = list(dict.fromkeys([*POSITION, *names]))
+    return distinct_positions(log.select(*cols, *exprs))
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.envelope import UNFRAMED_TOPICS, read_log
-from tributary.functions.frame import INDEX_LONG, binary_lit, frame, unframe
+from tributary.functions.frame import INDEX_LONG, binary_lit, catalog_ids, frame, schema_id_of, unframe
+from tributary.functions.sizing import broadcast_if_small
 from tributary.operators import monitoring
 from tributary.plans.common import catalog, topic_records
 from tributary.sinks.tables import read_stored, write_table
@@ -50,7 +51,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and value bytes per topic and event-time hour."""
-    records = topic_records(spark, data_dir, None, ["timestamp", "value"])
+    records = topic_records(spark, data_dir, None, ["timestamp", F.octet_length("value").alias("value_len")])
     return monitoring.topic_volume_by_hour(records)
 
 
@@ -70,17 +71,24 @@ def _framed(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per topic and frame-check outcome ('ok' when the frame is valid)."""
-    checked = unframe(_framed(spark, data_dir, ["value"]), catalog(spark, data_dir))
-    outcome = F.coalesce(F.col("error"), F.lit("ok"))
-    return checked.groupBy("topic", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+    """Records per topic and frame-check outcome ('ok' when the frame is valid).
+
+    The frame is checked on every delivered row before the de-duplication,
+    so only the outcome, not the value, travels through the shuffle.
+    """
+    log = read_log(spark, data_dir).where(~F.col("topic").isin(list(UNFRAMED_TOPICS)))
+    checked = unframe(log.select("topic", "partition", "offset", "value"), catalog(spark, data_dir))
+    outcomes = checked.select("topic", "partition", "offset", F.coalesce(F.col("error"), F.lit("ok")).alias("outcome"))
+    per_position = outcomes.dropDuplicates(["topic", "partition", "offset"])
+    return per_position.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("records"))
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (topic, schema id) of magic-byte values, with subject and version when registered."""
     framed = (F.octet_length("value") >= 5) & (F.col("value").substr(1, 1) == binary_lit(b"\x00"))
-    records = topic_records(spark, data_dir, None, ["value"], where=framed)
-    checked = unframe(records, catalog(spark, data_dir))
+    records = topic_records(spark, data_dir, None, [schema_id_of("value").alias("schema_id")], where=framed)
+    ids = broadcast_if_small(catalog_ids(catalog(spark, data_dir)))
+    checked = records.join(ids, records["schema_id"] == ids["_frame_id"], "left")
     return checked.groupBy("topic", "schema_id").agg(
         F.first("subject", ignorenulls=True).alias("subject"),
         F.first("schema_version", ignorenulls=True).alias("version"),

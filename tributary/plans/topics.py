@@ -74,15 +74,13 @@ def with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content type and trace ids read from each record's headers."""
-    records = topic_records(spark, data_dir, None, ["headers"], where=F.size("headers") > 0)
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
+    derived = [
         hdr.first_text("headers", hdr.CONTENT_TYPE).alias("content_type"),
         hdr.count_of("headers", hdr.TRACE_ID).cast("int").alias("trace_ids"),
         F.lower(F.hex(hdr.first_value("headers", hdr.TRACE_ID))).alias("first_trace_id"),
-    )
+    ]
+    records = topic_records(spark, data_dir, None, derived, where=F.size("headers") > 0)
+    return records.select("topic", "partition", "offset", "content_type", "trace_ids", "first_trace_id")
 
 
 def counter_keys(records: DataFrame, bucket_width: int = ordering.OFFSET_BUCKET) -> DataFrame:
