@@ -53,3 +53,26 @@ def test_reader_and_writer_options(spark):
     docs = spark.createDataFrame([("t", 1, 7)], "topic string, partition int, offset long")
     assert with_document_id(docs).first()["_id"] == "t[1]@7"
     assert mongodb_options("mongodb://h", "db", "c")["operationType"] == "replace"
+
+
+def test_keys_and_record_name_tagging(spark):
+    import datetime as dt
+
+    from tributary.functions.keys import constant_key, counter_key, entity_key
+    from tributary.operators.schemas import tag_records
+    from tributary.sinks.topic import kafka_writer_options
+
+    df = spark.createDataFrame([(7, 1, "demo.domain.v1.Person"), (None, 2, "demo.domain.v1.Nothing")],
+                               "id long, n long, record_name string")
+    rows = df.select(entity_key("id").alias("e"), constant_key("banane").alias("c"), counter_key("n").alias("k")).collect()
+    assert [bytes(r.e) if r.e is not None else None for r in rows] == [b"7", None]
+    assert {bytes(r.c) for r in rows} == {b"banane"} and [bytes(r.k) for r in rows] == [b"key-1", b"key-2"]
+    catalog = spark.createDataFrame(
+        [(4, "demo.domain.v1.Person", 1, "PROTOBUF", "demo.domain.v1.Person", "", dt.datetime(2026, 1, 1)),
+         (13, "demo.domain.v1.Person", 2, "PROTOBUF", "demo.domain.v1.Person", "", dt.datetime(2026, 1, 2))],
+        "schema_id int, subject string, version int, schema_type string, record_name string, definition string, "
+        "registered_ts timestamp",
+    )
+    tagged = {r.record_name: (r.schema_id, r.schema_version) for r in tag_records(df, catalog).collect()}
+    assert tagged == {"demo.domain.v1.Person": (13, 2), "demo.domain.v1.Nothing": (None, None)}
+    assert kafka_writer_options("b:9092")["kafka.acks"] == "all"

@@ -139,3 +139,18 @@ def tag_topics(topics: DataFrame, catalog: DataFrame) -> DataFrame:
     return named.join(latest, named["subject"] == latest["_subject"], "left").select(
         "topic", "subject", "schema_id", "version"
     )
+
+
+def tag_records(records: DataFrame, catalog: DataFrame, record_name: str = "record_name") -> DataFrame:
+    """Attach the latest id and version of the subject named after each row's record type.
+
+    The record-name strategy: a topic may carry several record types, each
+    registered under a subject equal to its fully qualified record name.
+    """
+    latest = broadcast_if_small(
+        latest_per_subject(catalog).select(
+            F.col("subject").alias("_subject"), "schema_id", F.col("latest_version").alias("schema_version")
+        )
+    )
+    joined = records.join(latest, records[record_name] == latest["_subject"], "left")
+    return joined.drop("_subject")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tributary.envelope import ENVELOPE_COLUMNS, HEADERS, position_text, read_log, read_table, utf8_text
 from tributary.functions import headers as hdr
+from tributary.functions.keys import counter_key
 from tributary.functions import partitioning
 from tributary.operators import ordering
 from tributary.plans.common import topic_records
@@ -92,7 +93,7 @@ def counter_keys(records: DataFrame, bucket_width: int = ordering.OFFSET_BUCKET)
         F.struct(F.col("partition"), ordering.number_bucket(F.col("offset"), bucket_width)),
         "n",
     )
-    return numbered.withColumn("key", F.concat(F.lit("key-"), F.col("n").cast("string")).cast("binary"))
+    return numbered.withColumn("key", counter_key("n"))
 
 
 def with_key(spark: SparkSession, data_dir: str) -> DataFrame:

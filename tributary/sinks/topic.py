@@ -42,3 +42,23 @@ def assign_offsets(new: DataFrame, log: DataFrame, order: list[Column], order_bu
     return joined.withColumn("offset", F.coalesce(F.col("end"), F.lit(0)) + F.col("_rank") - 1).drop(
         "_t", "_p", "end", "_rank"
     )
+
+
+def kafka_writer_options(
+    bootstrap_servers: str,
+    acks: str = "all",
+    retries: int = 6,
+    security: dict[str, str] | None = None,
+) -> dict[str, str]:
+    """Options for ``df.write[Stream].format("kafka")``.
+
+    Rows must carry ``topic`` (or set the ``topic`` option), ``key``, ``value``,
+    ``headers`` and an explicit ``partition``: the connector would otherwise
+    hash keys with its own partitioner.  Event time has no column in the
+    connector's write schema, so carry it in a header
+    (:func:`tributary.functions.headers.event_time_bytes`).
+    """
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": acks, "kafka.retries": str(retries)}
+    for k, v in (security or {}).items():
+        opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
+    return opts
