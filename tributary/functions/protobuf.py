@@ -394,13 +394,49 @@ def encode_plain(value: dict, msg: Message) -> bytes:
     return bytes(out)
 
 
+def _parse_all(values: list, cls) -> list:
+    parsed = [None] * len(values)
+    for i, value in enumerate(values):
+        if value is None:
+            continue
+        m = cls()
+        try:
+            m.ParseFromString(value)
+        except (DecodeError, RuntimeError, ValueError):
+            continue
+        parsed[i] = m
+    return parsed
+
+
+def _struct_column(objs: list, msg: Message) -> pa.StructArray:
+    """Field-by-field Arrow columns of parsed messages (None entries become null structs)."""
+    arrays = []
+    for f in msg.fields:
+        if f.kind == "message":
+            children = [o if o is None else (getattr(o, f.name) if o.HasField(f.name) else None) for o in objs]
+            arrays.append(_struct_column(children, f.message))
+        else:
+            name = f.name
+            arrays.append(pa.array([None if o is None else getattr(o, name) for o in objs], type=_ARROW[f.kind]))
+    mask = pa.array([o is None for o in objs], type=pa.bool_())
+    return pa.StructArray.from_arrays(arrays, fields=list(msg.arrow_type()), mask=mask)
+
+
+def decode_column(payloads: pa.Array, msg: Message) -> pa.Array:
+    """Decode a column of payloads into a struct column (null where undecodable)."""
+    values = payloads.to_pylist()
+    cls = compiled_class(msg)
+    if cls is None:
+        return pa.array([None if v is None else decode_plain(v, msg) for v in values], type=msg.arrow_type())
+    return _struct_column(_parse_all(values, cls), msg)
+
+
 def decoder(msg: Message):
     """An Arrow UDF mapping payload bytes to the message struct (null if undecodable)."""
-    arrow_type = msg.arrow_type()
 
     @F.arrow_udf(msg.spark_type())
     def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array([decode_bytes(p, msg) for p in payloads.to_pylist()], type=arrow_type)
+        return decode_column(payloads, msg)
 
     # Marked non-deterministic only so the optimizer never copies the call into
     # a pushed-down filter, which would decode every payload twice.
