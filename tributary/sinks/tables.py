@@ -50,7 +50,13 @@ def write_table(
     fresh = df.dropDuplicates(list(key))
     stored = read_if_exists(spark, path)
     if stored is not None:
-        fresh = fresh.join(stored.select(*key), list(key), "left_anti")
+        stored_keys = stored.select(*key)
+        if partition_by and set(partition_by) <= set(key):
+            # Only the stored partitions the new rows fall in can hold their keys;
+            # the semi-join lets dynamic partition pruning skip the others.
+            touched = fresh.select(*partition_by).distinct()
+            stored_keys = stored_keys.join(touched, list(partition_by), "left_semi")
+        fresh = fresh.join(stored_keys, list(key), "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
