@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Decisions already made in this process, by plan.  The choice only picks the
+# join strategy, never the result, so reusing it for the same plan is safe.
+_DECISIONS: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    plan = (df.semanticHash(), max_rows)
+    small = _DECISIONS.get(plan)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _DECISIONS[plan] = small
+    return F.broadcast(df) if small else df
