@@ -43,6 +43,7 @@ def test_protobuf_edge_cases():
     assert back["code_postal"] == -1 and back["mytest"] == {"text": ""} and back["name"] == ""
     # Absent nested message decodes as null; absent scalars as defaults.
     assert protobuf.decode_bytes(b"", protobuf.SENSOR_READING) == {"device": None, "dateTime": 0, "reading": 0.0}
+    # Corrupted payloads made up for the test.
     # A cut-off payload, a bad varint, an unbalanced group and invalid UTF-8 are not complete wire format;
     # both decoders agree, and a balanced group is skipped like an unknown field.
     for bad in ["0a0672", "10ffffffffffffffffffff01", "0b", "0a02ff61", "0b14", "0c"]:
@@ -60,6 +61,7 @@ def test_protobuf_edge_cases():
 def test_avro_golden():
     assert avro.encode_dict({"name": "Robert", "age": 34}, avro.RECORD).hex() == "0c526f6265727444"
     assert avro.decode_bytes(bytes.fromhex("0c526f6265727444"), avro.RECORD) == {"name": "Robert", "age": 34}
+    # Corrupted values made up for the test.
     assert avro.decode_bytes(bytes.fromhex("0c526f626572744400"), avro.RECORD) is None  # bytes left over
     assert avro.decode_bytes(bytes.fromhex("0c526f62"), avro.RECORD) is None  # cut off
 
@@ -71,6 +73,7 @@ def test_frame_and_unframe(spark):
         "schema_id int, subject string, version int, schema_type string, record_name string, definition string, "
         "registered_ts timestamp",
     )
+    # Frames made up for the test, valid and deliberately broken.
     cases = [
         ("00000000010200" + "0a01", None, 7),
         ("000000000100" + "0a01", None, 6),
@@ -109,6 +112,7 @@ def test_reserved_and_crc32_partitions(spark):
 
 
 def test_ledger_line_parsing(spark):
+    # Ledger lines made up for the test, including malformed ones.
     lines = [
         ("seq-data[2]@14", ("seq-data", 2, 14)),
         ("seq-data[0]@5 \r", ("seq-data", 0, 5)),
