@@ -18,7 +18,6 @@ from the same layouts; otherwise a plain decoder with the same rules is used.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import math
 import struct
@@ -130,12 +129,14 @@ _PROTO_TYPES = {
 }
 
 
-@functools.lru_cache(maxsize=None)
 def compiled_class(msg: Message):
     """A generated message class for ``msg`` (built from a descriptor, no ``protoc``), or None.
 
     The ``protobuf`` package parses in C, about three times faster than the
     plain decoder below; without the package the plain decoder is used.
+    Building a class takes about a millisecond, so the column codecs build
+    one per Arrow batch; nothing is kept between calls, which keeps every
+    function here shippable to executors by value.
     """
     if descriptor_pb2 is None:
         return None
@@ -443,12 +444,29 @@ def decoder(msg: Message):
     return decode.asNondeterministic()
 
 
+def encode_column(rows: pa.Array, msg: Message) -> pa.Array:
+    """Encode a struct column shaped like ``msg`` into proto3 bytes (null rows stay null)."""
+    values = rows.to_pylist()
+    cls = compiled_class(msg)
+    out = []
+    for value in values:
+        if value is None:
+            out.append(None)
+        elif cls is None:
+            out.append(encode_plain(value, msg))
+        else:
+            built = cls()
+            _fill(built, value, msg)
+            out.append(built.SerializeToString(deterministic=True))
+    return pa.array(out, type=pa.binary())
+
+
 def encoder(msg: Message):
     """An Arrow UDF mapping a struct shaped like the message to proto3 bytes."""
 
     @F.arrow_udf(T.BinaryType())
     def encode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if r is None else encode_dict(r, msg) for r in rows.to_pylist()], type=pa.binary())
+        return encode_column(rows, msg)
 
     return encode.asNondeterministic()
 
