@@ -60,7 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         if not fallback:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+            raise ValueError("set spark.checkpoint.dir to a shared folder; jobs cut lineage and write there")
         spark.conf.set("spark.checkpoint.dir", fallback)
         current = fallback
     if spark.sparkContext.getCheckpointDir() is None:
@@ -88,4 +88,5 @@ def materialize(df: DataFrame) -> DataFrame:
     joins and windows over the same rows), so the scan and decode run once.
     The files go to the shared checkpoint folder and survive executor loss.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
