@@ -70,6 +70,14 @@ def test_personal_data_matches_plain_patterns(spark):
         assert all((r["text"] or "")[s["start"] : s["end"]] == s["value"] for s in r["spans"])
 
 
+    found = pii.find_spans(df)
+    for r in found.select("text", *pii.span_digests(found)).collect():
+        base = plain_spans(r["text"])
+        assert [r[f"n_{k}"] for k in pii.BASE_KINDS] == [sum(s[0] == k for s in base) for k in pii.BASE_KINDS]
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in base)
+        assert r["base_sha256"] == sha256(listed.encode()).hexdigest() and r["spans"].startswith(listed)
+
+
 def test_personal_data_added_kinds_and_long_texts(spark):
     df = spark.createDataFrame(PII_TEXTS, "doc_id bigint, text string")
     found = {(r["doc_id"], (r["text"] or "")[:5]): r["spans"] for r in pii.find_spans(df).collect()}

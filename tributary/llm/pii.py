@@ -11,6 +11,8 @@ kept only where a context word lifts the score to ``MIN_SCORE``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,11 +152,16 @@ def mask(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     return df.withColumn(text, F.when(F.size(df[spans]) > 0, masked).otherwise(whole))
 
 
+def _is(kind: str) -> Callable[[Column], Column]:
+    return lambda x: x == kind
+
+
 def span_digests(df: DataFrame, spans: str = "spans") -> list[Column]:
     """Counts per base kind and the spans as text: n_email, n_ip, n_card, n_phone, base_sha256, spans."""
     def listed(items: Column) -> Column:
         return F.concat_ws(",", F.transform(items, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
 
     base = F.filter(df[spans], lambda x: x["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter(df[spans], lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    kinds = F.transform(df[spans], lambda x: x["kind"])
+    counts = [F.size(F.filter(kinds, _is(k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return [*counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(df[spans]).alias("spans")]
