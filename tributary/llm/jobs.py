@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.envelope import read_table
-from tributary.llm import bpe, chat, decontaminate, language, pii, simhash, urls
+from tributary.llm import bpe, chat, decontaminate, language, neighbours, ngrams, pii, quality, simhash, urls
 
 
 def remainder(key: str, parts: int) -> Column:
@@ -74,3 +74,22 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     model = language.fit(documents.where(~held_out))
     return language.predict(documents, model, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and the source's section in its language."""
+    documents = read_table(spark, data_dir, "documents")
+    return quality.score_documents(documents, read_table(spark, data_dir, "labels"), documents["source"], documents["lang"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 7) == 2
+    scored = ngrams.score_texts(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
