@@ -24,7 +24,7 @@ from tributary.llm.common import shared_table
 from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack
 
 # Tokens that the single-word probability is worth in every context.
-PRIOR = 300.0
+PRIOR = 1000.0
 # Probabilities are kept to 16 bits, down to 10^-RANGE.  Steps are even in the square root of the
 # logarithm: finer for likely pairs, whose errors add up in texts that repeat them.
 RANGE = 16.0
