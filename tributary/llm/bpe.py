@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack
+from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack, unpack_words
 
 # Words whose ids are written out at a time, so that a block never expands as a whole.
 CHUNK_WORDS = 500_000
@@ -38,8 +38,8 @@ def _encode_words(vocabulary: str):
         tokenizer.no_padding()
         known: dict[bytes, np.ndarray] = {}
         for batch in batches:
-            for block, bucket, joined in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                words = joined.split(b"\n")
+            for block, bucket, packed in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                words = unpack_words(packed)
                 new = [w for w in words if w not in known]
                 for at in range(0, len(new), 10_000):
                     part = new[at : at + 10_000]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.common import shared_table
-from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack
+from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack, unpack_words
 
 # Tokens that the single-word probability is worth in every context.
 PRIOR = 1000.0
@@ -111,7 +111,7 @@ def _count_words(n_buckets: int):
     """Number and count the words of one bucket: for each block's list the packed numbers and counts in all marked texts."""
     def run(bucket: pa.Table) -> pa.Table:
         number = bucket["bucket"][0].as_py()
-        lists = [w.split(b"\n") for w in bucket["words"].to_pylist()]
+        lists = [unpack_words(w) for w in bucket["words"].to_pylist()]
         index = {w: i for i, w in enumerate(sorted(set().union(*lists)))}
         totals = np.zeros(len(index), np.uint64)
         places = [np.fromiter(map(index.__getitem__, words), np.int64, len(words)) for words in lists]

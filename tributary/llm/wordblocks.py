@@ -27,8 +27,9 @@ BLOCK_BYTES = 32_000_000
 
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed plane by plane of their bytes."""
+    codec = pa.Codec("zstd", compression_level=3)
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
-    return bytes([values.itemsize]) + len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+    return bytes([values.itemsize]) + len(planes).to_bytes(8, "little") + codec.compress(planes, asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -38,6 +39,17 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(f"<u{width}")
 
 
+def pack_words(words: list[bytes]) -> bytes:
+    """Words without white space, one per line, compressed."""
+    joined = b"\n".join(words)
+    return len(joined).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(joined, asbytes=True)
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    joined = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return joined.split(b"\n")
+
+
 def bucket_order(buckets: bytes) -> np.ndarray:
     """The dictionary positions of a block in the order in which its buckets list them."""
     return np.argsort(unpack(buckets), kind="stable")
@@ -48,8 +60,8 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
 
     One row per block: ``block``; per document ``ids``, ``sizes`` (words) and
     ``marks``; packed ``positions`` of all words in the block's dictionary;
-    packed ``buckets`` of the dictionary's words; ``words``, the distinct words
-    of each bucket, one per line, and ``counts``, how often each stands in
+    packed ``buckets`` of the dictionary's words; ``words``, the packed distinct
+    words of each bucket, and ``counts``, how often each stands in
     marked documents (packed).  ``lower`` lower-cases A-Z first.  A null text
     has no words.
     """
@@ -67,8 +79,16 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
 
         def block() -> pa.RecordBatch:
             names = list(index)
-            flat = np.concatenate(positions) if positions else np.empty(0, np.uint32)
+            flat = np.concatenate(positions)
             buckets = np.fromiter((crc32(w) % n_buckets for w in names), np.uint32, len(names))
+            # Frequent words get small numbers, words of like frequency follow the alphabet: both compress well.
+            alphabet = np.array(sorted(range(len(names)), key=names.__getitem__), np.int64)
+            often = np.log2(np.bincount(flat, minlength=len(names))[alphabet]).astype(np.int64)
+            ranked = alphabet[np.lexsort((buckets[alphabet], -often))]
+            names, buckets = [names[i] for i in ranked], buckets[ranked]
+            numbers = np.empty(len(names), np.uint32)
+            numbers[ranked] = np.arange(len(names), dtype=np.uint32)
+            flat = numbers[flat]
             order = np.argsort(buckets, kind="stable")
             counted = np.bincount(flat[np.repeat(marks, sizes).astype(bool)], minlength=len(names)).astype(np.uint32)
             ends = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
@@ -80,7 +100,7 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
                 pa.array([marks], pa.list_(pa.bool_())),
                 pa.array([pack(flat)]),
                 pa.array([pack(buckets)]),
-                pa.array([[b"\n".join([names[i] for i in p]) for p in parts]], pa.list_(pa.binary())),
+                pa.array([[pack_words([names[i] for i in p]) if len(p) else None for p in parts]], pa.list_(pa.binary())),
                 pa.array([[pack(counted[p]) for p in parts]], pa.list_(pa.binary())),
             ]
             return pa.RecordBatch.from_arrays(columns, names=["block", "ids", "sizes", "marks", "positions", "buckets", "words", "counts"])
@@ -113,7 +133,7 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
 def bucket_rows(blocks: DataFrame) -> DataFrame:
     """The dictionaries as rows: block, bucket, words and counts; each distinct word of the corpus has one bucket."""
     rows = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("bucket", "entry"))
-    return rows.select("block", "bucket", "entry.words", "entry.counts").where(F.octet_length("words") > 0)
+    return rows.select("block", "bucket", "entry.words", "entry.counts").where("words is not null")
 
 
 def per_block(answers: DataFrame, columns: list[str], name: str) -> DataFrame:
