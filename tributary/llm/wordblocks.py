@@ -27,7 +27,7 @@ BLOCK_BYTES = 32_000_000
 
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers, compressed plane by plane of their bytes."""
-    codec = pa.Codec("zstd", compression_level=3)
+    codec = pa.Codec("zstd", compression_level=9)
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
     return bytes([values.itemsize]) + len(planes).to_bytes(8, "little") + codec.compress(planes, asbytes=True)
 
@@ -42,7 +42,7 @@ def unpack(data: bytes) -> np.ndarray:
 def pack_words(words: list[bytes]) -> bytes:
     """Words without white space, one per line, compressed."""
     joined = b"\n".join(words)
-    return len(joined).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(joined, asbytes=True)
+    return len(joined).to_bytes(8, "little") + pa.Codec("zstd", compression_level=9).compress(joined, asbytes=True)
 
 
 def unpack_words(data: bytes) -> list[bytes]:
