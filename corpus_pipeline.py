@@ -15,11 +15,19 @@ from tributary.llm import bpe, decontaminate, jobs, language, pii, simhash
 from tributary.llm.common import shared_table
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """The documents with a mark before every column name, so that no operator's output meets a column of theirs."""
+    return docs.toDF(*[f"\0{c}" for c in docs.columns])
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[docs[f"\0{c}"].alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    known = language.predict(rows, language.fit(docs), keep=["row"])
-    return known.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    known = language.predict(_set_apart(docs), language.fit(docs), text="\0text")
+    return _restored(known.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +42,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    found = decontaminate.find_test_passages(rows, read_table(spark, data_dir, "benchmark"), keep=["row"])
-    return found.where("n_hit = 0").select("row.*")
+    found = decontaminate.find_test_passages(_set_apart(docs), read_table(spark, data_dir, "benchmark"), text="\0text")
+    return _restored(found.where("n_hit = 0"), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +54,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text they decode to."""
-    decoded = bpe.decode(bpe.encode(docs, jobs.vocabulary_path()), jobs.vocabulary_path())
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    encoded = bpe.encode(docs, jobs.vocabulary_path(), decoded=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [

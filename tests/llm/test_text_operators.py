@@ -293,6 +293,7 @@ def test_encoding_equals_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(bpe, "CHUNK_WORDS", 7)
     df = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id bigint, text string").withColumn("ids", F.lit("clash"))
     got = {r["doc_id"]: r for r in bpe.decode(bpe.encode(df, path), path).collect()}
+    assert {r["doc_id"]: r["decoded"] for r in bpe.encode(df, path, decoded=True).collect()} == {i: r["decoded"] for i, r in got.items()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         want = reference.encode(text or "", add_special_tokens=False).ids

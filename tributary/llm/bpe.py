@@ -53,6 +53,21 @@ def _encode_words(vocabulary: str):
     return run
 
 
+def _joined_pieces(ids: pa.Array, pieces: list[str | None]) -> pa.Array:
+    """The text of each row's ids: their pieces joined by spaces, unknown ids left out."""
+    table = np.array([p or "" for p in pieces], dtype=object)
+    known = np.array([p is not None for p in pieces], bool)
+    texts = []
+    for value in ids:
+        if value.is_valid:
+            numbers = np.frombuffer(value.as_buffer(), "<u4")
+            numbers = numbers[numbers < len(pieces)]
+            texts.append(" ".join(table[numbers[known[numbers]]]))
+        else:
+            texts.append(None)
+    return pa.array(texts, pa.string())
+
+
 def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put each word's ids at its positions in the documents of a block."""
     for batch in batches:
@@ -81,12 +96,13 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first = last
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def encode(df: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id", decoded: bool = False) -> DataFrame:
     """Encode every whole text: the id column, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
 
     ``vocabulary`` is the path of a tokenizer file (JSON) that the driver can
     read; no special tokens are added, nothing is truncated or padded.  A null
     text is an empty one and has no ids.  Repeated rows each come back.
+    ``decoded`` adds what ``decode`` gives, made in the same tasks.
     """
     blocks = split_blocks(df, doc_id, text)
     n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -94,7 +110,14 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "do
     answers = words.mapInArrow(_encode_words(_read(vocabulary)), "block bigint, bucket int, lengths binary, tokens binary")
     joined = blocks.join(per_block(answers, ["lengths", "tokens"], "answers"), "block", "left")
     id_type = df.schema[doc_id].dataType.simpleString()
-    placed = joined.select("ids", "sizes", "positions", "buckets", "answers").mapInArrow(_place_ids, f"id {id_type}, n_tokens bigint, ids binary")
+    pieces = pieces_of(vocabulary) if decoded else []
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for placed in _place_ids(batches):
+            yield placed.append_column("decoded", _joined_pieces(placed.column(2), pieces)) if decoded else placed
+
+    schema = f"id {id_type}, n_tokens bigint, ids binary" + ", decoded string" * decoded
+    placed = joined.select("ids", "sizes", "positions", "buckets", "answers").mapInArrow(place, schema)
     return placed.withColumnRenamed("id", doc_id)
 
 
@@ -117,20 +140,13 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     """
     pieces = pieces_of(vocabulary)
     kept = [c for c in df.columns if c != "decoded"]
-    source = df.select(ids, *kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        complete = None not in pieces
         for batch in batches:
             # A few rows at a time: decoded texts are several times as long as their ids.
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = []
-                for data in part.column(0).to_pylist():
-                    numbers = np.frombuffer(data or b"", "<u4")
-                    numbers = numbers if complete and (not len(numbers) or numbers.max() < len(pieces)) else [n for n in numbers if n < len(pieces) and pieces[n] is not None]
-                    texts.append(None if data is None else " ".join(map(pieces.__getitem__, np.asarray(numbers, np.int64).tolist())))
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(texts, pa.string())], names=[*kept, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], _joined_pieces(part.column(0), pieces)], names=[*kept, "decoded"])
 
     schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept)
-    return source.mapInArrow(run, f"{schema}, decoded string")
+    return df.select(df[ids].alias("\0ids"), *kept).mapInArrow(run, f"{schema}, decoded string")

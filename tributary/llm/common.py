@@ -39,16 +39,19 @@ def map_texts(
     added = T.StructType.fromDDL(outputs)
     kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
     schema = T.StructType([df.schema[c] for c in kept] + added.fields)
-    # The text travels under a name of its own, so that any column name may be kept.
-    source = df.select(df[text].cast("binary").alias("\0text"), *[df[c] for c in kept])
+    # A text that is returned travels once; else it goes ahead under a name of its own.
+    ahead = [] if text in kept else [df[text].alias("\0 text")]
+    first = len(ahead)
+    at = 0 if ahead else kept.index(text)
+    source = df.select(*ahead, *[df[c] for c in kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         target = to_arrow_schema(schema)
         for batch in batches:
-            made = compute(batch.column(0).to_pylist())
-            columns = batch.columns[1:] + [
+            made = compute(batch.column(at).cast(pa.binary()).to_pylist())
+            columns = batch.columns[first:] + [
                 x if isinstance(x, pa.Array) else pa.array(x, target.field(len(kept) + i).type) for i, x in enumerate(made)
             ]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)

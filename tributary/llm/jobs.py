@@ -52,12 +52,8 @@ def vocabulary_path() -> str:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    return token_digests(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary_path()))
-
-
-def token_digests(encoded: DataFrame) -> DataFrame:
-    decoded = bpe.decode(encoded, vocabulary_path())
-    return decoded.select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary_path(), decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
 
