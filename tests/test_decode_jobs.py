@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 import plain
-from conftest import normalized_rows
+from rows import normalized_rows
 from tributary.functions.ledger import LINE_PATTERN
 from tributary.plans import codec, documents, ordering, progress, routing, topics
 

@@ -12,6 +12,10 @@ from collections import Counter
 import pytest
 
 import plain
+from pyspark.sql import functions as F
+
+from tributary.envelope import ENVELOPE
+from tributary.operators import serde
 from tributary.plans import codec, documents, monitoring, produce, progress, routing, topics
 
 
@@ -192,3 +196,26 @@ def test_ingest_http_bodies(spark, small_dir):
             assert r.headers is None
         else:
             assert [(h.key, bytes(h.value)) for h in r.headers] == [("content-type", src["content_type"].encode())]
+
+
+def test_second_batch_into_a_topic_folder_is_kept(spark, tmp_path):
+    """Two batches of requests into one folder: each stored once, with offsets of its own; a rerun adds nothing."""
+    schema = "request_id bigint, received_ts timestamp, content_type string, body binary"
+    log = spark.createDataFrame([], ENVELOPE)
+    folder = str(tmp_path / "topics")
+    for first, last in ((0, 10), (5, 20), (0, 20)):
+        requests = spark.createDataFrame([(i, None, None, b"x%d" % i) for i in range(first, last)], schema)
+        topics.topic_sink.append_new(topics.request_records(requests), log, folder, "request_id")
+    stored = spark.read.parquet(folder).collect()
+    assert sorted(r["source_id"] for r in stored) == list(range(20))
+    assert len({(r["partition"], r["offset"]) for r in stored}) == 20
+
+
+def test_json_object_takes_exactly_one_object(spark):
+    texts = {
+        '{"a":1}': True, ' {"a":1}\n': True, '{"a":1,"a":2}': True, "{}": True, '{"a":1} junk': False, '{"a":1}{"b":2}': False,
+        '{"a":1},{"b":2}': False, "[1]": False, '"a"': False, "": False, '{"a":1': False, '{"a":1}]': False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r[0]: r[1] for r in df.select("text", serde.json_object(F.col("text")).isNotNull()).collect()}
+    assert got == texts

@@ -6,7 +6,7 @@ import pytest
 
 from tributary.plans.reference import REFERENCE_SQL
 
-from conftest import duckdb_rows, normalized_rows
+from rows import duckdb_rows, normalized_rows
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))

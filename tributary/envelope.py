@@ -60,6 +60,13 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def utc_hour(timestamp: str) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    hour = 3_600_000_000
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(hour)))
+
+
 def position_text(topic: Column | str, partition: Column | str, offset: Column | str) -> Column:
     """The text form of a position, ``topic[partition]@offset``."""
     t = F.col(topic) if isinstance(topic, str) else topic

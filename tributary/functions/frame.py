@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.sizing import broadcast_if_small
 
 MAGIC = b"\x00"
 INDEX_LONG = b"\x02\x00"
@@ -77,11 +76,11 @@ def unframe(df: DataFrame, catalog: DataFrame, value: str = "value") -> DataFram
     unless the id is registered), ``header_len`` and ``payload`` (null on
     error) and ``error`` (null when the frame is valid).
 
-    The catalog is a small registry table; it is broadcast after a size check.
+    The catalog is a small registry table, which Spark broadcasts by its size.
     """
     v = F.col(value)
     length = F.octet_length(v)
-    ids = broadcast_if_small(catalog_ids(catalog))
+    ids = catalog_ids(catalog)
     with_id = df.withColumn("schema_id", schema_id_of(v))
     joined = with_id.join(ids, with_id["schema_id"] == ids["_frame_id"], "left")
     byte6 = v.substr(6, 1)

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from tributary.envelope import utc_hour
 from pyspark.sql import types as T
 
 from tributary.session import materialize
@@ -43,7 +45,7 @@ def hot_key_report(positions: DataFrame) -> DataFrame:
 
 def topic_volume_by_hour(positions: DataFrame) -> DataFrame:
     """Records and value bytes per topic and event-time hour (UTC); needs ``value_len`` per position."""
-    return positions.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return positions.groupBy("topic", utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("value_len"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions import protobuf, schema_text
-from tributary.functions.sizing import broadcast_if_small
 
 FIELD = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("type", T.StringType()), T.StructField("number", T.IntegerType())]
@@ -81,7 +80,7 @@ def compatible_versions(catalog: DataFrame, subject: str) -> DataFrame:
         F.col("subject").alias("o_subject"), F.col("version").alias("o_version"), F.col("fields").alias("o_fields")
     )
     pairs = new.join(
-        broadcast_if_small(old), (F.col("subject") == F.col("o_subject")) & (F.col("o_version") < F.col("version")), "left"
+        old, (F.col("subject") == F.col("o_subject")) & (F.col("o_version") < F.col("version")), "left"
     )
     ok = F.when(F.col("o_version").isNull(), F.lit(True)).otherwise(
         compare_fields(F.col("fields"), F.col("o_fields"))["compatible"]
@@ -130,10 +129,8 @@ def latest_per_subject(catalog: DataFrame) -> DataFrame:
 
 def tag_topics(topics: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach to each topic the latest id and version of its ``<topic>-value`` subject."""
-    latest = broadcast_if_small(
-        latest_per_subject(catalog).select(
-            F.col("subject").alias("_subject"), "schema_id", F.col("latest_version").alias("version")
-        )
+    latest = latest_per_subject(catalog).select(
+        F.col("subject").alias("_subject"), "schema_id", F.col("latest_version").alias("version")
     )
     named = topics.withColumn("subject", F.concat(F.col("topic"), F.lit("-value")))
     return named.join(latest, named["subject"] == latest["_subject"], "left").select(
@@ -147,10 +144,8 @@ def tag_records(records: DataFrame, catalog: DataFrame, record_name: str = "reco
     The record-name strategy: a topic may carry several record types, each
     registered under a subject equal to its fully qualified record name.
     """
-    latest = broadcast_if_small(
-        latest_per_subject(catalog).select(
-            F.col("subject").alias("_subject"), "schema_id", F.col("latest_version").alias("schema_version")
-        )
+    latest = latest_per_subject(catalog).select(
+        F.col("subject").alias("_subject"), "schema_id", F.col("latest_version").alias("schema_version")
     )
     joined = records.join(latest, records[record_name] == latest["_subject"], "left")
     return joined.drop("_subject")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import avro, protobuf
@@ -103,9 +103,19 @@ def short_name(record_name: str) -> str:
 
 
 def json_object(text: Column) -> Column:
-    """Variant of ``text`` when it is one complete JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")), parsed)
+    """Variant of ``text`` when it is exactly one complete JSON object, else null.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements, the second being its own digest: anything behind
+    the object breaks the pair.  Of a repeated member the last one counts;
+    the session is set to accept them.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.md5(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    whole = F.startswith(F.schema_of_variant(first), F.lit("OBJECT")) & (F.try_variant_get(pair, "$[1]", "string") == digest)
+    return F.when(whole, first)
 
 
 def json_member(doc: Column, name: str, kind: str) -> Column:

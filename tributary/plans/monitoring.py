@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tributary.envelope import UNFRAMED_TOPICS, read_log
 from tributary.functions.frame import INDEX_LONG, binary_lit, catalog_ids, frame, schema_id_of, unframe
-from tributary.functions.sizing import broadcast_if_small
 from tributary.operators import monitoring
 from tributary.plans.common import catalog, topic_records
 from tributary.sinks.tables import read_stored, write_table
@@ -87,7 +86,7 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per (topic, schema id) of magic-byte values, with subject and version when registered."""
     framed = (F.octet_length("value") >= 5) & (F.col("value").substr(1, 1) == binary_lit(b"\x00"))
     records = topic_records(spark, data_dir, None, [schema_id_of("value").alias("schema_id")], where=framed)
-    ids = broadcast_if_small(catalog_ids(catalog(spark, data_dir)))
+    ids = catalog_ids(catalog(spark, data_dir))
     checked = records.join(ids, records["schema_id"] == ids["_frame_id"], "left")
     return checked.groupBy("topic", "schema_id").agg(
         F.first("subject", ignorenulls=True).alias("subject"),

@@ -23,6 +23,7 @@ from tributary.operators import ordering
 from tributary.plans.codec import nanos_to_timestamp
 from tributary.plans.common import catalog, topic_records
 from tributary.plans.documents import json_documents
+from tributary.session import run_dir
 from tributary.sinks import topic as topic_sink
 
 PARTITIONS = 4
@@ -45,10 +46,9 @@ def latest_people(people: DataFrame) -> DataFrame:
 
 def _append(records: DataFrame, log: DataFrame, order_col: str) -> DataFrame:
     """Offsets after each partition's end in ``log``, in ``order_col`` order."""
-    placed = topic_sink.assign_offsets(
+    return topic_sink.assign_offsets(
         records, log, [F.col(order_col)], ordering.number_bucket(F.col(order_col), ordering.OFFSET_BUCKET)
     )
-    return placed
 
 
 def sensor_records(readings: DataFrame, catalog_df: DataFrame, log: DataFrame) -> DataFrame:
@@ -79,8 +79,11 @@ def produce_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*ENVELOPE_COLUMNS)
 
 
-def produce_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each person's latest state as framed Protobuf Person v2 for person-proto."""
+def produce_person_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Encode each person's latest state as framed Protobuf Person v2 and append it to topic person-proto.
+
+    Returns what was appended; a person whom the folder holds already is left out.
+    """
     people = latest_people(read_table(spark, data_dir, "people"))
     key = F.encode(F.col("person_id").cast("string"), "UTF-8")
     payload = protobuf.encode(
@@ -95,7 +98,8 @@ def produce_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("updated_ts").alias("timestamp"),
         F.lit(None).cast(HEADERS).alias("headers"),
     )
-    placed = _append(records, read_log(spark, data_dir).where(F.col("topic") == "person-proto"), "person_id")
+    log = read_log(spark, data_dir).where(F.col("topic") == "person-proto")
+    placed = topic_sink.append_new(records, log, target or run_dir(spark, "topics"), "person_id")
     return placed.select(*ENVELOPE_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.envelope import POSITION, position_text, read_log, read_table
+from tributary.envelope import POSITION, distinct_positions, position_text, read_log, read_table
 from tributary.operators import progress, sequencing
 from tributary.plans.common import decoded_sequence, topic_records
 from tributary.session import materialize, run_dir
@@ -92,8 +92,8 @@ def read_from_offsets(spark: SparkSession, data_dir: str, topic: str = "seq-data
     """seq-data from each partition's resume offset (after the ledger), or from 0."""
     ledger = _ledger(spark, data_dir).where(F.col("topic") == topic)
     starts = progress.ledger_last(ledger).select("topic", "partition", (F.col("last") + 1).alias("start"))
-    records = topic_records(spark, data_dir, [topic], ["timestamp", "value"])
-    return read_from_starts(records, starts).select("topic", "partition", "offset", "timestamp", "value")
+    log = read_log(spark, data_dir).where(F.col("topic") == topic).select(*POSITION, "timestamp", "value")
+    return distinct_positions(read_from_starts(log, starts).select(*POSITION, "timestamp", "value"))
 
 
 def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

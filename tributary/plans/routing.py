@@ -95,11 +95,8 @@ def unrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_streams(spark: SparkSession, data_dir: str, partitions: tuple[int, ...] = (0, 1)) -> DataFrame:
     """Union of the producers writing keyed-messages partitions 0 and 1, each record once."""
-    records = topic_records(spark, data_dir, ["keyed-messages"], ["key", "timestamp"])
-    per_writer = [records.where(F.col("partition") == p) for p in partitions]
-    merged = per_writer[0]
-    for part in per_writer[1:]:
-        merged = merged.unionByName(part)
+    written = F.col("partition").isin(*partitions)
+    merged = topic_records(spark, data_dir, ["keyed-messages"], ["key", "timestamp"], where=written)
     return merged.select(
         F.col("partition").alias("source_partition"), "offset", utf8_text("key").alias("key"), "timestamp"
     )

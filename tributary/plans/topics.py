@@ -107,8 +107,8 @@ def apply_retention(spark: SparkSession, data_dir: str, hours: int = RETENTION_H
     log = read_log(spark, data_dir)
     as_of = log.agg(F.max("timestamp")).scalar()
     cutoff = F.timestamp_micros(F.unix_micros(as_of) - F.lit(hours * 3_600_000_000))
-    records = topic_records(spark, data_dir, None, ["timestamp"])
-    return records.where(F.col("timestamp") >= cutoff).select("topic", "partition", "offset", "timestamp")
+    records = topic_records(spark, data_dir, None, ["timestamp"], where=F.col("timestamp") >= cutoff)
+    return records.select("topic", "partition", "offset", "timestamp")
 
 
 def request_records(requests: DataFrame, topic: str = "raw-ingest", partitions: int = 4) -> DataFrame:
@@ -129,17 +129,13 @@ def request_records(requests: DataFrame, topic: str = "raw-ingest", partitions:
 
 
 def ingest_http_bodies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Append landed request bodies to the raw-ingest topic folder; return the new records."""
-    requests = read_table(spark, data_dir, "http_requests")
-    records = request_records(requests)
-    placed = topic_sink.assign_offsets(
-        records,
-        read_log(spark, data_dir).where(F.col("topic") == "raw-ingest"),
-        [F.col("request_id")],
-        ordering.number_bucket(F.col("request_id"), ordering.OFFSET_BUCKET),
-    )
-    path = target or run_dir(spark, "topics")
-    topic_sink.write_topic(placed.select(*ENVELOPE_COLUMNS), path)
+    """Append landed request bodies to the raw-ingest topic folder; return the new records.
+
+    A request that the folder holds already is left out, so a rerun adds nothing.
+    """
+    records = request_records(read_table(spark, data_dir, "http_requests"))
+    log = read_log(spark, data_dir).where(F.col("topic") == "raw-ingest")
+    placed = topic_sink.append_new(records, log, target or run_dir(spark, "topics"), "request_id")
     return placed.select("request_id", "key", "value", "topic", "partition", "timestamp", "headers")
 
 

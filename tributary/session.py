@@ -54,15 +54,14 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder, setting ``fallback`` only if none is named."""
+    """Return the shared checkpoint folder; where none is named, set ``fallback`` or a folder in the warehouse."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        if not fallback:
-            raise ValueError("set spark.checkpoint.dir to a shared folder; jobs cut lineage and write there")
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        current = fallback
+        # The warehouse is shared storage too.
+        current = fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
@@ -70,9 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder (not created here)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set")
+    base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "tributary", *parts)
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.envelope import ENVELOPE, ENVELOPE_COLUMNS, POSITION
 from tributary.operators import ordering
+from tributary.session import materialize
 from tributary.sinks.tables import read_stored, write_table
 
 
@@ -44,6 +46,24 @@ def assign_offsets(new: DataFrame, log: DataFrame, order: list[Column], order_bu
     )
 
 
+def append_new(records: DataFrame, log: DataFrame, path: str, source_id: str) -> DataFrame:
+    """Append records made from source rows, each source row once; return what was appended.
+
+    ``source_id`` (a number) is stored beside the envelope columns: rows whose
+    id the topic folder at ``path`` holds already are left out.  The others get
+    offsets after the end of both ``log`` and the folder.
+    """
+    stored = read_stored(records.sparkSession, path, T.StructType([*ENVELOPE.fields, T.StructField("source_id", T.LongType())]))
+    known = stored.select("topic", F.col("source_id").alias(source_id))
+    fresh = records.dropDuplicates(["topic", source_id]).join(known, ["topic", source_id], "left_anti")
+    bucket = ordering.number_bucket(F.col(source_id), ordering.OFFSET_BUCKET)
+    taken = log.select(*POSITION).unionByName(stored.select(*POSITION))
+    placed = materialize(assign_offsets(fresh, taken, [F.col(source_id)], bucket))
+    rows = placed.select(*ENVELOPE_COLUMNS, F.col(source_id).cast("long").alias("source_id"))
+    rows.write.mode("append").partitionBy("topic", "partition").parquet(path)
+    return placed
+
+
 def kafka_writer_options(
     bootstrap_servers: str,
     acks: str = "all",
