@@ -12,8 +12,15 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tributary.envelope import read_log, read_table
+from tributary.operators.ordering import OFFSET_BUCKET, number_bucket
+from tributary.operators.routing import route
+from tributary.plans import produce, routing
+from tributary.plans.common import catalog, decoded_messages
 from tributary.plans.jobs import JOBS
+from tributary.sinks.topic import assign_offsets
 
 NATIVE = [
     "partition_skew", "hot_key_report", "approx_distinct_keys", "topic_volume_by_hour", "dedupe_redeliveries",
@@ -25,8 +32,23 @@ NATIVE = [
     "read_from_offsets", "ledger_coverage", "resume_after_restart", "consumer_lag", "produce_string_records",
     "produce_json_people",
 ]
-ORDERED = ["reorder_by_time", "late_events", "resequence", "route_and_reorder", "with_key", "assign_offsets",
-           "produce_json_people", "produce_sensor_readings"]
+
+
+def _routed_in_order(spark, data_dir):
+    routed, _ = route(decoded_messages(spark, data_dir), read_table(spark, data_dir, "route_rules"), "keyed-messages")
+    return routing.events_in_order(routed)
+
+
+def _placed_readings(spark, data_dir):
+    records = produce.sensor_records(read_table(spark, data_dir, "sensor_readings"), catalog(spark, data_dir))
+    bucket = number_bucket(F.col("reading_id"), OFFSET_BUCKET)
+    return assign_offsets(records, read_log(spark, data_dir), [F.col("reading_id")], bucket)
+
+
+# Jobs that write what they order are looked at before the write.
+ORDERED = {name: JOBS[name] for name in (
+    "reorder_by_time", "late_events", "resequence", "with_key", "assign_offsets", "produce_json_people", "drop_request_retries", "lag_history",
+)} | {"route_and_reorder": _routed_in_order, "produce_sensor_readings": _placed_readings}
 
 
 def _plan(df) -> str:
@@ -44,7 +66,7 @@ def test_native_jobs_run_no_python(spark, tiny_dir, name):
 
 @pytest.mark.parametrize("name", ORDERED)
 def test_row_windows_are_partitioned_by_a_bucket(spark, tiny_dir, name):
-    plan = _plan(JOBS[name](spark, tiny_dir))
+    plan = _plan(ORDERED[name](spark, tiny_dir))
     windows = re.findall(r"\(\d+\) Window\n.*\nArguments: .*\], \[(.*?)\], \[(.*?)\]\n", plan)
     assert windows, "expected window operators"
     for keys, order in windows:

@@ -205,7 +205,7 @@ def test_second_batch_into_a_topic_folder_is_kept(spark, tmp_path):
     folder = str(tmp_path / "topics")
     for first, last in ((0, 10), (5, 20), (0, 20)):
         requests = spark.createDataFrame([(i, None, None, b"x%d" % i) for i in range(first, last)], schema)
-        topics.topic_sink.append_new(topics.request_records(requests), log, folder, "request_id")
+        topics.topic_sink.append_new(topics.request_records(requests), folder, "request_id", log=log)
     stored = spark.read.parquet(folder).collect()
     assert sorted(r["source_id"] for r in stored) == list(range(20))
     assert len({(r["partition"], r["offset"]) for r in stored}) == 20

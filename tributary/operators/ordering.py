@@ -65,14 +65,15 @@ def running_max_in_scope(
     value: str,
     bucket: Column,
     name: str,
+    before: bool = False,
 ) -> DataFrame:
-    """Add ``name`` = greatest ``value`` over rows of the scope up to this one in ``order``."""
+    """Add ``name`` = greatest ``value`` over rows of the scope up to this one in ``order``, or only over those before it."""
     b = df.withColumn("_bucket", bucket)
     maxima = b.groupBy(*scope, "_bucket").agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = maxima.select(*scope, "_bucket", F.max("_bmax").over(before).alias("_prior"))
+    earlier = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = maxima.select(*scope, "_bucket", F.max("_bmax").over(earlier).alias("_prior"))
     joined = _null_safe_join(b, prior, [*scope, "_bucket"])
-    inner = Window.partitionBy(*scope, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy(*scope, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     return joined.withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(inner))).drop(
         "_bucket", "_prior"
     )

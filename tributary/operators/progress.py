@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tributary.envelope import POSITION
 from tributary.functions.ledger import parse_line
+from tributary.operators import ordering
 
 # With no commit, a resume scan starts this far below the last processed offset.
 UNCOMMITTED_LOOKBACK = 20
+# Width of the time buckets that commits are compared with the log in.
+LAG_BUCKET_US = 10 * 60 * 1_000_000
 
 
 def parse_ledger(lines: DataFrame) -> DataFrame:
@@ -158,3 +161,42 @@ def ledger_coverage(positions: DataFrame, log_positions: DataFrame) -> DataFrame
         F.count_if(in_log & ~in_ledger & (F.col("offset") <= F.col("last"))).alias("holes"),
         F.count_if(in_ledger & ~in_log).alias("unknown"),
     )
+
+
+def offsets_before_held(log_positions: DataFrame, held: DataFrame) -> DataFrame:
+    """Per partition of the log, the offset up to which nothing is held: ``topic, partition, offset``."""
+    ends = log_positions.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    first_held = held.groupBy("topic", "partition").agg(F.min("offset").alias("held"))
+    joined = _on_partition(ends, first_held, "left")
+    return joined.select("topic", "partition", F.coalesce("held", "end").alias("offset"))
+
+
+def owned_offsets(assignments: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per group and partition its newest owner and one past the last processed offset; unprocessed partitions are left out."""
+    owners = assignments.groupBy("group_id", "topic", "partition").agg(
+        F.max_by("member_id", F.struct("assigned_ts", "assignment_id")).alias("member_id")
+    )
+    joined = _on_partition(owners, ledger_last(positions), "inner")
+    return joined.select("group_id", "member_id", "topic", "partition", (F.col("last") + 1).alias("offset"))
+
+
+def lag_at_commit(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """Each commit with ``lag``: the offsets between it and the partition's end at that time.
+
+    The end is the lowest offset with a later timestamp, else one past the
+    highest.  Going back in time over log and commits together, it is the
+    lowest offset met so far; commits come before records of the same moment.
+    Commits for partitions without records are left out.
+    """
+    scope = ["topic", "partition"]
+    log = _on_partition(log, commits.select(*scope).distinct(), "left_semi")
+    ends = log.groupBy(*scope).agg((F.max("offset") + 1).alias("end"))
+    # Greatest values are looked for, so offsets are negative.
+    moments = log.groupBy(*scope, F.col("timestamp").alias("at")).agg((-F.min("offset")).alias("met"))
+    asked = commits.select(*scope, F.col("commit_ts").alias("at"), F.struct("group_id", "commit_id", "committed_offset").alias("commit"))
+    both = moments.unionByName(asked, allowMissingColumns=True)
+    back = -ordering.time_bucket(F.col("at"), LAG_BUCKET_US)
+    order = [F.desc("at"), F.col("commit").isNull()]
+    met = ordering.running_max_in_scope(both, scope, order, "met", back, "later").where("commit is not null")
+    lag = F.greatest(F.coalesce(-F.col("later"), F.col("end")) - F.col("commit.committed_offset"), F.lit(0))
+    return _on_partition(met, ends, "inner").select(*scope, F.col("at").alias("commit_ts"), "commit.*", lag.alias("lag"))

@@ -85,3 +85,43 @@ def gap_report(records: DataFrame, scope: str = "scope", seq: str = "seq") -> Da
         F.col("pending").cast("bigint").alias("pending"),
         F.when(F.col("waiting_for") <= F.col("max_seq"), F.col("waiting_for")).alias("first_missing"),
     )
+
+
+def resequence_past_lost(
+    records: DataFrame, patience_us: int = 5_000_000, scope: str = "scope", seq: str = "seq", bucket: int = ordering.SEQ_BUCKET
+) -> DataFrame:
+    """Every first arrival, released in order per scope without waiting for a number longer than ``patience_us``.
+
+    A scope's clock is the newest ``timestamp`` that arrived so far.  A record
+    is late once a higher number arrived over ``patience_us`` earlier on that
+    clock: it has been given up by then.  Adds ``is_late``, ``emit_seq`` (1, 2,
+    ... over the others) and ``skipped``, the numbers given up just before it;
+    both are null for late records.
+    """
+    firsts = first_arrivals(records, scope, seq).where(F.col(seq) >= 0)
+    arrival = [F.col("offset"), F.col("partition")]
+    timed = ordering.running_max_in_scope(
+        firsts, [scope], arrival, "timestamp", ordering.number_bucket(F.col("offset"), ordering.OFFSET_BUCKET), "clock"
+    )
+    # Along the clock: what had arrived by a moment, and each record asking about the moment before its patience.
+    clock = F.unix_micros("clock")
+    arrived = timed.groupBy(scope, clock.alias("at")).agg(F.max(seq).alias("arrived"))
+    asked = timed.select(scope, (clock - patience_us - 1).alias("at"), F.struct(*[c for c in timed.columns if c not in (scope, "clock")]).alias("row"))
+    both = arrived.unionByName(asked, allowMissingColumns=True)
+    known = ordering.running_max_in_scope(
+        both, [scope], [F.col("at"), F.col("row").isNotNull()], "arrived", ordering.number_bucket(F.col("at"), ordering.TIME_BUCKET_US), "highest"
+    ).where("row is not null")
+    judged = known.select(scope, "row.*", F.coalesce(F.col("highest") > F.col(f"row.{seq}"), F.lit(False)).alias("is_late"))
+    # Late records are numbered in a scope of their own, which is dropped.
+    group, order, slot = [scope, "is_late"], [F.col(seq)], ordering.number_bucket(F.col(seq), bucket)
+    numbered = ordering.row_number_in_scope(judged, group, order, slot, "emit_seq")
+    numbered = ordering.running_max_in_scope(numbered, group, order, seq, slot, "previous", before=True)
+    skipped = F.col(seq) - F.coalesce("previous", F.lit(-1)) - 1
+    on_time = ~F.col("is_late")
+    return numbered.withColumns({"emit_seq": F.when(on_time, F.col("emit_seq")), "skipped": F.when(on_time, skipped)}).drop("previous")
+
+
+def given_up(released: DataFrame, scope: str = "scope", seq: str = "seq") -> DataFrame:
+    """Per scope, the ranges of numbers that :func:`resequence_past_lost` gave up: ``first`` to ``last``."""
+    gaps = released.where(F.col("skipped") > 0)
+    return gaps.select(scope, (F.col(seq) - F.col("skipped")).alias("first"), (F.col(seq) - 1).alias("last"))

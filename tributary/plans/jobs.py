@@ -25,6 +25,8 @@ JOBS = {
     "consume_mixed_records": codec.consume_mixed_records,
     "sensor_reading_timeline": codec.sensor_reading_timeline,
     "latest_reading_per_device": codec.latest_reading_per_device,
+    "sensor_outages": codec.sensor_outages,
+    "people_from_log": codec.people_from_log,
     "land_documents_json": documents.land_documents_json,
     "land_documents_string": documents.land_documents_string,
     "land_documents_avro": documents.land_documents_avro,
@@ -41,6 +43,8 @@ JOBS = {
     "apply_retention": topics.apply_retention,
     "ingest_http_bodies": topics.ingest_http_bodies,
     "assign_offsets": topics.assign_offsets,
+    "repartition_topic": topics.repartition_topic,
+    "drop_request_retries": topics.drop_request_retries,
     # producers
     "produce_sensor_readings": produce.produce_sensor_readings,
     "produce_person_records": produce.produce_person_records,
@@ -64,6 +68,7 @@ JOBS = {
     "resequence": ordering.resequence,
     "pending_sequence": ordering.pending_sequence,
     "sequence_gap_report": ordering.sequence_gap_report,
+    "resequence_past_lost": ordering.resequence_past_lost,
     # progress
     "read_ledger": progress.read_ledger,
     "last_processed": progress.last_processed,
@@ -76,6 +81,8 @@ JOBS = {
     "ledger_coverage": progress.ledger_coverage,
     "resume_after_restart": progress.resume_after_restart,
     "consumer_lag": progress.consumer_lag,
+    "offsets_to_commit_per_group": progress.offsets_to_commit_per_group,
+    "lag_history": progress.lag_history,
     "ordered_resumable_consume": progress.ordered_resumable_consume,
     # monitoring
     "partition_skew": monitoring.partition_skew,

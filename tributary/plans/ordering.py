@@ -4,17 +4,20 @@
 * ``late_events``          events arriving more than the delay behind the newest seen
 * ``resequence``           release seq-data per producer in gapless sequence order
 * ``pending_sequence``     records still held and the number each producer waits for
+* ``resequence_past_lost`` the same without waiting for numbers that are lost for good
 * ``sequence_gap_report``  per producer: released, held, missing and duplicate numbers
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.operators import ordering, sequencing
 from tributary.operators.routing import valid_events
 from tributary.plans.common import decoded_messages, decoded_sequence
-from tributary.session import materialize
+from tributary.session import materialize, run_dir
+from tributary.sinks.tables import write_table
 
 DELAY_US = 5_000_000
 
@@ -55,3 +58,10 @@ def sequence_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer: released, held, missing and duplicate sequence numbers."""
     return sequencing.gap_report(_sequence(spark, data_dir).select("scope", "seq", "partition", "offset"))
 
+
+def resequence_past_lost(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """seq-data in order per producer, giving up a missing number after 5 seconds; ``report`` lists what was given up."""
+    records = materialize(decoded_sequence(spark, data_dir).where(F.col("scope").isNotNull()))
+    released = materialize(sequencing.resequence_past_lost(records.drop("topic"), DELAY_US))
+    write_table(sequencing.given_up(released), report or run_dir(spark, "tables", "given-up"), key=["scope", "first", "last"])
+    return released.select("scope", "seq", "partition", "offset", "name", "is_late", "emit_seq", "skipped")

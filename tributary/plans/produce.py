@@ -44,20 +44,12 @@ def latest_people(people: DataFrame) -> DataFrame:
     return newest.select("person_id", "_r.*")
 
 
-def _append(records: DataFrame, log: DataFrame, order_col: str) -> DataFrame:
-    """Offsets after each partition's end in ``log``, in ``order_col`` order."""
-    return topic_sink.assign_offsets(
-        records, log, [F.col(order_col)], ordering.number_bucket(F.col(order_col), ordering.OFFSET_BUCKET)
-    )
-
-
-def sensor_records(readings: DataFrame, catalog_df: DataFrame, log: DataFrame) -> DataFrame:
-    """Framed, keyed and partitioned SensorReading records with offsets after the topic's end."""
-    distinct = readings.dropDuplicates(["reading_id"])
+def sensor_records(readings: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """Framed, keyed and partitioned SensorReading records, still without offsets."""
     device_id = F.col("device.deviceID")
     key = F.when(F.col("device").isNotNull() & (device_id != ""), F.encode(device_id, "UTF-8"))
     payload = protobuf.encode(F.struct("device", "dateTime", "reading"), protobuf.SENSOR_READING)
-    records = distinct.select(
+    return readings.select(
         "reading_id",
         key.alias("key"),
         frame(payload, subject_id(catalog_df, "sensor-readings-value"), INDEX_LONG).alias("value"),
@@ -68,15 +60,18 @@ def sensor_records(readings: DataFrame, catalog_df: DataFrame, log: DataFrame) -
         .cast(HEADERS)
         .alias("headers"),
     )
-    return _append(records, log.where(F.col("topic") == "sensor-readings"), "reading_id")
 
 
-def produce_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode sensor_readings as framed Protobuf records for the sensor-readings topic."""
-    records = sensor_records(
-        read_table(spark, data_dir, "sensor_readings"), catalog(spark, data_dir), read_log(spark, data_dir)
-    )
-    return records.select(*ENVELOPE_COLUMNS)
+def produce_sensor_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Encode sensor_readings as framed Protobuf records and append them to topic sensor-readings.
+
+    Returns what was appended; a reading that the folder holds already is left out.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings").dropDuplicates(["reading_id"])
+    records = sensor_records(readings, catalog(spark, data_dir))
+    log = read_log(spark, data_dir).where(F.col("topic") == "sensor-readings")
+    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "reading_id", log=log)
+    return placed.select(*ENVELOPE_COLUMNS)
 
 
 def produce_person_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -99,7 +94,7 @@ def produce_person_records(spark: SparkSession, data_dir: str, target: str | Non
         F.lit(None).cast(HEADERS).alias("headers"),
     )
     log = read_log(spark, data_dir).where(F.col("topic") == "person-proto")
-    placed = topic_sink.append_new(records, log, target or run_dir(spark, "topics"), "person_id")
+    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "person_id", log=log)
     return placed.select(*ENVELOPE_COLUMNS)
 
 

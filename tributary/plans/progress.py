@@ -12,6 +12,8 @@
 * ``resume_after_restart``      resume offset and its source per assignment
 * ``consumer_lag``              offsets between the newest commit and the end
 * ``ordered_resumable_consume`` skip, decode, resequence and store with positions
+* ``offsets_to_commit_per_group`` what each member commits after a rebalance
+* ``lag_history``               how far behind the log each group was when it committed, by hour
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.envelope import POSITION, distinct_positions, position_text, read_log, read_table
+from tributary.envelope import POSITION, distinct_positions, position_text, read_log, read_table, utc_hour
 from tributary.operators import progress, sequencing
 from tributary.plans.common import decoded_sequence, topic_records
 from tributary.session import materialize, run_dir
+from tributary.sinks.commits import save_commits
 from tributary.sinks.tables import read_stored, write_table
 from tributary.sources.topics import read_from_offsets as read_from_starts
 
@@ -101,14 +104,20 @@ def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.ledger_coverage(_ledger(spark, data_dir), read_log(spark, data_dir).select(*POSITION))
 
 
-def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per assignment: resume after the ledger, else at the newest commit, else at the start."""
-    return progress.resume_after_restart(
+def resume_after_restart(spark: SparkSession, data_dir: str, commits: str | None = None) -> DataFrame:
+    """Per assignment: resume after the ledger, else at the newest commit, else at the start.
+
+    The offsets are saved in the ``commits`` table, where
+    :func:`tributary.sinks.commits.read_from_commits` starts reading.
+    """
+    resume = progress.resume_after_restart(
         read_table(spark, data_dir, "partition_assignments"),
         _ledger(spark, data_dir),
         read_table(spark, data_dir, "commit_log"),
         read_log(spark, data_dir).select(*POSITION),
     )
+    save_commits(resume.withColumnRenamed("resume_offset", "offset"), commits or run_dir(spark, "tables", "commits"))
+    return resume
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +129,51 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ordered_resumable_consume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ordered_resumable_consume(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    commits: str | None = None,
+    group_id: str = "ordered-consumer",
+) -> DataFrame:
     """Resequence seq-data per producer and store released records not yet in the ledger.
 
-    Rows are stored with their position and ledger line in one write; a
-    rerun stores nothing twice.
+    Rows are stored with their position and ledger line in one write; a rerun
+    stores nothing twice.  Then each partition is committed up to its first
+    record that is still held, so that a restart reads no less than it needs.
     """
-    released = sequencing.resequence(materialize(decoded_sequence(spark, data_dir)))
-    fresh = progress.skip_processed(released, _ledger(spark, data_dir))
+    records = materialize(decoded_sequence(spark, data_dir))
+    fresh = progress.skip_processed(sequencing.resequence(records), _ledger(spark, data_dir))
     rows = fresh.select("scope", "seq", "topic", "partition", "offset", "name", "emit_seq")
     stored = store_with_ledger(rows, target or run_dir(spark, "tables", "seq-data-ordered"))
+    log = read_log(spark, data_dir).where(F.col("topic") == "seq-data").select(*POSITION)
+    done = progress.offsets_before_held(log, sequencing.pending(records))
+    save_commits(done.withColumn("group_id", F.lit(group_id)), commits or run_dir(spark, "tables", "commits"))
     return stored.select("scope", "seq", "topic", "partition", "offset", "name", "emit_seq")
 
 
+def offsets_to_commit_per_group(spark: SparkSession, data_dir: str, commits: str | None = None) -> DataFrame:
+    """Per group and member, what to commit after a rebalance: one past the last processed offset of each owned partition.
+
+    The offsets are saved in the ``commits`` table.
+    """
+    owned = materialize(progress.owned_offsets(read_table(spark, data_dir, "partition_assignments"), _ledger(spark, data_dir)))
+    save_commits(owned, commits or run_dir(spark, "tables", "commits"))
+    entries = F.sort_array(F.collect_list(F.struct("topic", "partition", "offset")))
+    return owned.groupBy("group_id", "member_id").agg(entries.alias("offsets"))
+
+
+def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group, partition and hour: number of commits, the greatest lag and the last one."""
+    log = read_log(spark, data_dir).select(*POSITION, "timestamp")
+    lags = progress.lag_at_commit(read_table(spark, data_dir, "commit_log"), log)
+    return lags.groupBy("group_id", "topic", "partition", utc_hour("commit_ts").alias("hour")).agg(
+        F.count("*").alias("commits"),
+        F.max("lag").alias("max_lag"),
+        F.max_by("lag", F.struct("commit_ts", "commit_id")).alias("last_lag"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above.  PARSED_LEDGER_SQL parses the
 # ledger the same way as ``read_ledger``.
 
@@ -265,3 +306,27 @@ RESUME_COMMIT_OFFSETS_SQL = COMMIT_GAP_SQL.replace(
     "       unnest(CASE WHEN last - start_used > 0 THEN range(start_used + 1, last + 2) ELSE [last + 1] END) AS \"offset\"\n"
     "FROM g",
 )
+
+OFFSETS_TO_COMMIT_PER_GROUP_SQL = PARSED_LEDGER_SQL + """
+, last AS (SELECT topic, "partition", max("offset") AS last FROM ledger GROUP BY ALL),
+owner AS (
+  SELECT group_id, topic, "partition", arg_max(member_id, (assigned_ts, assignment_id)) AS member_id
+  FROM partition_assignments GROUP BY ALL
+)
+SELECT group_id, member_id,
+       list({'topic': topic, 'partition': "partition", 'offset': last + 1} ORDER BY topic, "partition") AS offsets
+FROM owner JOIN last USING (topic, "partition") GROUP BY group_id, member_id
+"""
+
+LAG_HISTORY_SQL = """
+WITH bounds AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM log_records GROUP BY ALL),
+lags AS (
+  SELECT c.*, greatest(coalesce((
+    SELECT min(l."offset") FROM log_records l
+    WHERE l.topic = c.topic AND l."partition" = c."partition" AND l."timestamp" > c.commit_ts), b.end_offset) - c.committed_offset, 0) AS lag
+  FROM commit_log c JOIN bounds b ON b.topic = c.topic AND b."partition" = c."partition"
+)
+SELECT group_id, topic, "partition", date_trunc('hour', commit_ts) AS hour, count(*) AS commits, max(lag) AS max_lag,
+       arg_max(lag, (commit_ts, commit_id)) AS last_lag
+FROM lags GROUP BY ALL
+"""

@@ -44,4 +44,7 @@ REFERENCE_SQL = {
     "resume_after_restart": (progress.resume_after_restart, progress.RESUME_AFTER_RESTART_SQL),
     "consumer_lag": (progress.consumer_lag, progress.CONSUMER_LAG_SQL),
     "resume_commit_offsets": (progress.resume_commit_offsets, progress.RESUME_COMMIT_OFFSETS_SQL),
+    "offsets_to_commit_per_group": (progress.offsets_to_commit_per_group, progress.OFFSETS_TO_COMMIT_PER_GROUP_SQL),
+    "lag_history": (progress.lag_history, progress.LAG_HISTORY_SQL),
+    "drop_request_retries": (topics.drop_request_retries, topics.DROP_REQUEST_RETRIES_SQL),
 }

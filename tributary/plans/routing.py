@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.envelope import read_table, utf8_text
+from tributary.envelope import HEADERS, POSITION, read_log, read_table, utf8_text
 from tributary.functions import partitioning
 from tributary.operators import ordering
 from tributary.operators.routing import route, valid_events
 from tributary.plans.common import decoded_messages, topic_records
-from tributary.session import materialize
+from tributary.session import materialize, run_dir
+from tributary.sinks import topic as topic_sink
+from tributary.sinks.tables import read_stored, write_table
 
 # The device key that carries a large share of the log, and the partition count
 # used when isolating it.
@@ -66,22 +68,51 @@ def partition_spread(spark: SparkSession, data_dir: str, partitions: int = 4) ->
     )
 
 
-def _routed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+SOURCE_TOPIC = "keyed-messages"
+
+
+def _routed(spark: SparkSession, data_dir: str, log_unrouted: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decoded keyed-messages with their target, and those without one, which ``log_unrouted`` gets if given."""
     rules = read_table(spark, data_dir, "route_rules")
-    return route(decoded_messages(spark, data_dir), rules, "keyed-messages")
+    messages = decoded_messages(spark, data_dir)
+    if log_unrouted is None:
+        return route(messages, rules, SOURCE_TOPIC)
+    routed, unrouted = route(materialize(messages), rules, SOURCE_TOPIC)
+    write_table(unrouted.select(*POSITION, "envelope_key"), log_unrouted, key=POSITION)
+    return routed, unrouted
 
 
-def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routed keyed-messages: target from the rule, re-keyed with the payload key, event time kept."""
-    routed, _ = _routed(spark, data_dir)
-    return routed.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "target_topic",
-        "target_partition",
-        "key",
+def route_messages(
+    spark: SparkSession, data_dir: str, target: str | None = None, unrouted: str | None = None
+) -> DataFrame:
+    """Re-publish keyed-messages by the route table and return what was appended.
+
+    Values and event times are kept, the key becomes the payload key.  Records
+    that the target folder holds already are left out; those without a route
+    are logged in the ``unrouted`` table.
+    """
+    routed, _ = _routed(spark, data_dir, unrouted or run_dir(spark, "tables", "unrouted"))
+    records = routed.select(
+        F.encode("key", "UTF-8").alias("key"),
         "value",
+        F.col("target_topic").alias("topic"),
+        F.col("target_partition").alias("partition"),
         F.col("ts").alias("timestamp"),
+        F.lit(None).cast(HEADERS).alias("headers"),
+        F.col("partition").alias("from_partition"),
+        F.col("offset").alias("from_offset"),
+    )
+    targets = read_table(spark, data_dir, "route_rules").select(F.col("target_topic").alias("topic")).distinct()
+    log = read_log(spark, data_dir).join(targets, "topic", "left_semi")
+    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "from_offset", "from_partition", log)
+    return placed.select(
+        "source_partition",
+        F.col("source_id").alias("source_offset"),
+        F.col("topic").alias("target_topic"),
+        F.col("partition").alias("target_partition"),
+        F.col("key").cast("string").alias("key"),
+        "value",
+        "timestamp",
     )
 
 
@@ -102,16 +133,10 @@ def merge_streams(spark: SparkSession, data_dir: str, partitions: tuple[int, ...
     )
 
 
-def route_and_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both producers, decode, route keys to partitions, drop invalid events, order by time.
-
-    ``emit_seq`` numbers each target partition's events by event time, then
-    source partition and offset.
-    """
-    routed, _ = _routed(spark, data_dir)
-    kept = materialize(valid_events(routed).drop("value", "envelope_key"))
+def events_in_order(routed: DataFrame) -> DataFrame:
+    """Valid routed events, numbered per target partition by event time, then source partition and offset."""
     ordered = ordering.row_number_in_scope(
-        kept,
+        valid_events(routed).drop("value", "envelope_key"),
         ["target_topic", "target_partition"],
         [F.col("ts"), F.col("partition"), F.col("offset")],
         ordering.time_bucket(F.col("ts")),
@@ -128,6 +153,22 @@ def route_and_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_and_reorder(
+    spark: SparkSession, data_dir: str, target: str | None = None, unrouted: str | None = None
+) -> DataFrame:
+    """Merge both producers, decode, route keys to partitions, drop invalid events, order by time.
+
+    The events are written to a folder for each target partition; a rerun into
+    the same ``target`` adds nothing.  Records without a route are logged in
+    the ``unrouted`` table.
+    """
+    routed, _ = _routed(spark, data_dir, unrouted or run_dir(spark, "tables", "unrouted"))
+    events = events_in_order(routed)
+    path = target or run_dir(spark, "tables", "ordered-events")
+    write_table(events, path, key=["source_partition", "source_offset"], partition_by=["target_partition"])
+    return read_stored(spark, path, events.schema).select(*events.columns)
+
+
 # Reference SQL (DuckDB) for the jobs above whose result plain SQL can state.
 
 PARTITION_FIXED_SQL = """

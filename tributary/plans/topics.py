@@ -10,6 +10,8 @@
 * ``apply_retention``       drop records older than the retention limit
 * ``ingest_http_bodies``    landed request bodies as keyless records
 * ``assign_offsets``        delivery receipts for new records
+* ``repartition_topic``     seq-data rewritten to more partitions, producers' order kept
+* ``drop_request_retries``  client retries of a request collapsed into one send
 """
 
 from __future__ import annotations
@@ -135,8 +137,8 @@ def ingest_http_bodies(spark: SparkSession, data_dir: str, target: str | None =
     """
     records = request_records(read_table(spark, data_dir, "http_requests"))
     log = read_log(spark, data_dir).where(F.col("topic") == "raw-ingest")
-    placed = topic_sink.append_new(records, log, target or run_dir(spark, "topics"), "request_id")
-    return placed.select("request_id", "key", "value", "topic", "partition", "timestamp", "headers")
+    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "request_id", log=log)
+    return placed.select(F.col("source_id").alias("request_id"), "key", "value", "topic", "partition", "timestamp", "headers")
 
 
 def assign_offsets(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
@@ -155,6 +157,48 @@ def assign_offsets(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
     return placed.select("request_id", "topic", "partition", "offset")
 
 
+def repartition_topic(spark: SparkSession, data_dir: str, partitions: int = 8, target: str | None = None) -> DataFrame:
+    """Rewrite seq-data to more partitions by key, with offsets from 0, keeping each producer's order.
+
+    Keyless records keep their partition.  A rerun into the same folder adds
+    only records that it lacks, behind the others.
+    """
+    records = topic_records(spark, data_dir, ["seq-data"], ["key", "value", "timestamp", "headers"])
+    moved = records.withColumns({
+        "from_partition": F.col("partition"),
+        "partition": F.coalesce(partitioning.crc32_partition("key", partitions), F.col("partition")),
+    })
+    placed = topic_sink.append_new(moved, target or run_dir(spark, "topics"), "offset", "from_partition")
+    return placed.select(
+        "source_partition", F.col("source_id").alias("source_offset"), "partition", "offset", "key", "value", "timestamp", "headers"
+    )
+
+
+def sends(requests: DataFrame, within_seconds: int = 30) -> DataFrame:
+    """One row per send: its first request, how many requests it took, and when the last one came.
+
+    Requests with equal bytes and content type belong to one send as long as
+    each follows the one before within ``within_seconds``.  Bodies are
+    compared by digest and fetched again for the first requests only.
+    """
+    alike = ["digest", "content_type"]
+    order = [F.col("received_ts"), F.col("request_id")]
+    bucket = ordering.time_bucket(F.col("received_ts"))
+    rows = requests.select("request_id", "received_ts", "content_type", F.sha2("body", 256).alias("digest"))
+    timed = ordering.running_max_in_scope(rows, alike, order, "received_ts", bucket, "previous", before=True)
+    gap = F.unix_micros("received_ts") - F.unix_micros("previous")
+    begins = F.when(F.col("previous").isNull() | (gap > within_seconds * 1_000_000), F.struct("received_ts", "request_id"))
+    sent = ordering.running_max_in_scope(timed.withColumn("begins", begins), alike, order, "begins", bucket, "first")
+    sent = sent.groupBy(*alike, "first").agg(F.count("*").alias("attempts"), F.max("received_ts").alias("last_received_ts"))
+    firsts = requests.select("request_id", "received_ts", "content_type", "body")
+    return firsts.join(sent.select(F.col("first.request_id").alias("request_id"), "attempts", "last_received_ts"), "request_id")
+
+
+def drop_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed request bodies with client retries collapsed: one row per send."""
+    return sends(read_table(spark, data_dir, "http_requests"))
+
+
 # Reference SQL (DuckDB) for the jobs above whose result plain SQL can state.
 
 READ_TOPIC_SQL = """
@@ -197,3 +241,17 @@ SELECT request_id, 'raw-ingest' AS topic, p::INTEGER AS "partition",
        (coalesce(e.end_offset, 0) + row_number() OVER (PARTITION BY p ORDER BY request_id) - 1)::BIGINT AS "offset"
 FROM r LEFT JOIN e ON e."partition" = r.p
 """
+
+DROP_REQUEST_RETRIES_SQL = """
+WITH timed AS (
+  SELECT *, lag(received_ts) OVER w AS previous FROM http_requests
+  WINDOW w AS (PARTITION BY body, content_type ORDER BY received_ts, request_id)
+), numbered AS (
+  SELECT *, sum(CASE WHEN previous IS NULL OR received_ts - previous > INTERVAL 30 SECOND THEN 1 ELSE 0 END) OVER (
+    PARTITION BY body, content_type ORDER BY received_ts, request_id) AS send
+  FROM timed
+)
+SELECT arg_min(request_id, (received_ts, request_id)) AS request_id, min(received_ts) AS received_ts, content_type, body,
+       count(*) AS attempts, max(received_ts) AS last_received_ts
+FROM numbered GROUP BY body, content_type, send
+"""

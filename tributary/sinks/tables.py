@@ -21,10 +21,16 @@ from pyspark.sql import functions as F
 VERSION = "version"
 
 
+# What Spark reports where a folder is missing or holds no files yet; any other error is passed on.
+_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_STORED:
+            raise
         return None
 
 
@@ -32,17 +38,31 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a table written by :func:`write_table` with its known schema (empty when nothing was stored)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_STORED:
+            raise
         return spark.createDataFrame([], schema)
 
 
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df`` to a folder.
+
+    Rows are brought together by folder first, large folders split over
+    several tasks, so that the number of files follows the data and not tasks
+    times folders.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,
     key: Sequence[str],
     partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` is not yet in ``path``; return what was appended.
+) -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in ``path``.
 
     Rows of ``df`` that repeat a key are written once.
     """
@@ -51,17 +71,27 @@ def write_table(
     stored = read_if_exists(spark, path)
     if stored is not None:
         stored_keys = stored.select(*key)
-        if partition_by and set(partition_by) <= set(key):
+        folders = [c for c in partition_by if c in key]
+        if folders:
             # Only the stored partitions the new rows fall in can hold their keys;
             # the semi-join lets dynamic partition pruning skip the others.
-            touched = fresh.select(*partition_by).distinct()
-            stored_keys = stored_keys.join(touched, list(partition_by), "left_semi")
+            touched = fresh.select(*folders).distinct()
+            stored_keys = stored_keys.join(touched, folders, "left_semi")
         fresh = fresh.join(stored_keys, list(key), "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return fresh
+    append(fresh, path, partition_by)
+
+
+def write_outcomes(df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Store good rows and failed ones (those with an ``error``) in one pass; return both as stored.
+
+    They lie in folders of their own, ``status=kept`` and ``status=skipped``,
+    so failures are counted without decoding again.  Reruns add nothing.
+    """
+    rows = df.withColumn("status", F.when(F.col("error").isNull(), "kept").otherwise("skipped"))
+    write_table(rows, path, key, ["status", *partition_by])
+    stored = read_stored(df.sparkSession, path, rows.schema)
+    kept = stored.where(F.col("status") == "kept").select(*[c for c in df.columns if c != "error"])
+    return kept, stored.where(F.col("status") == "skipped").select(*df.columns)
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[DataFrame | None, int]:

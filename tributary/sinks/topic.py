@@ -8,14 +8,15 @@ of their partition (the delivery receipt a broker would return).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.envelope import ENVELOPE, ENVELOPE_COLUMNS, POSITION
 from tributary.operators import ordering
-from tributary.session import materialize
-from tributary.sinks.tables import read_stored, write_table
+from tributary.sinks.tables import append, read_stored, write_table
 
 
 def write_topic(records: DataFrame, path: str) -> DataFrame:
@@ -46,22 +47,37 @@ def assign_offsets(new: DataFrame, log: DataFrame, order: list[Column], order_bu
     )
 
 
-def append_new(records: DataFrame, log: DataFrame, path: str, source_id: str) -> DataFrame:
+SOURCE = T.StructType([
+    *ENVELOPE.fields, T.StructField("source_id", T.LongType()), T.StructField("source_partition", T.IntegerType()), T.StructField("append_id", T.StringType())
+])
+
+
+def append_new(
+    records: DataFrame, path: str, source_id: str, source_partition: str | None = None, log: DataFrame | None = None
+) -> DataFrame:
     """Append records made from source rows, each source row once; return what was appended.
 
-    ``source_id`` (a number) is stored beside the envelope columns: rows whose
-    id the topic folder at ``path`` holds already are left out.  The others get
-    offsets after the end of both ``log`` and the folder.
+    A source row is named by a number ``source_id``, within ``source_partition``
+    where it is itself a log record.  Both are stored beside the envelope
+    columns, and rows that the topic folder at ``path`` holds already are left
+    out.  The others get offsets in order of their number, after the end of
+    ``log`` and of the folder.
     """
-    stored = read_stored(records.sparkSession, path, T.StructType([*ENVELOPE.fields, T.StructField("source_id", T.LongType())]))
-    known = stored.select("topic", F.col("source_id").alias(source_id))
-    fresh = records.dropDuplicates(["topic", source_id]).join(known, ["topic", source_id], "left_anti")
-    bucket = ordering.number_bucket(F.col(source_id), ordering.OFFSET_BUCKET)
-    taken = log.select(*POSITION).unionByName(stored.select(*POSITION))
-    placed = materialize(assign_offsets(fresh, taken, [F.col(source_id)], bucket))
-    rows = placed.select(*ENVELOPE_COLUMNS, F.col(source_id).cast("long").alias("source_id"))
-    rows.write.mode("append").partitionBy("topic", "partition").parquet(path)
-    return placed
+    spark = records.sparkSession
+    part = F.col(source_partition) if source_partition else F.lit(0)
+    named = records.withColumns({"source_id": F.col(source_id).cast("long"), "source_partition": part.cast("int")})
+    source = ["topic", "source_id", "source_partition"]
+    stored = read_stored(spark, path, SOURCE)
+    fresh = named.dropDuplicates(source).join(stored.select(*source), source, "left_anti")
+    taken = stored.select(*POSITION)
+    if log is not None:
+        taken = taken.unionByName(log.select(*POSITION))
+    bucket = ordering.number_bucket(F.col("source_id"), ordering.OFFSET_BUCKET)
+    placed = assign_offsets(fresh, taken, [F.col("source_id"), F.col("source_partition")], bucket)
+    # The rows of this append are told by its own id, so they are computed and written once.
+    append_id = uuid.uuid4().hex
+    append(placed.withColumn("append_id", F.lit(append_id)).select(*SOURCE.names), path, ["topic", "partition"])
+    return read_stored(spark, path, SOURCE).where(F.col("append_id") == append_id)
 
 
 def kafka_writer_options(
