@@ -17,21 +17,20 @@ from tributary.functions.ledger import parse_line
 from tributary.functions.partitioning import crc32_partition, reserved_partition
 from tributary.operators import ordering, progress, sequencing
 
+# Tag, length and text for strings; tag 15 and four bytes for floats; tag 10 and a varint for numbers.
 PROTO_GOLDENS = [
-    (protobuf.PERSON_SHORT, {"name": "robert", "age": 23.0}, "0a06726f62657274150000b841"),
-    (protobuf.ADDRESS, {"street": "myStreet", "city": "Bangkok"}, "0a086d79537472656574120742616e676b6f6b"),
-    (protobuf.DATA, {"name": "Paul", "offset": 0}, "0a045061756c"),
-    (protobuf.DATA, {"name": "Annie", "offset": 10}, "0a05416e6e6965100a"),
-    (protobuf.KEYED_MESSAGE, {"key": "1", "text": "1Paul"}, "0a01311205315061756c"),
+    (protobuf.PERSON_SHORT, {"name": "ab", "age": 2.5}, "0a026162" + "1500002040"),
+    (protobuf.ADDRESS, {"street": "é", "city": "xyz"}, "0a02c3a9" + "120378797a"),
+    (protobuf.DATA, {"name": "q", "offset": 0}, "0a0171"),
+    (protobuf.DATA, {"name": "q", "offset": 300}, "0a0171" + "10ac02"),
+    (protobuf.KEYED_MESSAGE, {"key": "7", "text": "hi"}, "0a0137" + "12026869"),
 ]
 
 
 @pytest.mark.parametrize("msg,row,hexed", PROTO_GOLDENS)
 def test_protobuf_goldens(msg, row, hexed):
     assert protobuf.encode_dict(row, msg).hex() == hexed
-    assert protobuf.encode_plain(row, msg).hex() == hexed
     assert protobuf.decode_bytes(bytes.fromhex(hexed), msg) == row
-    assert protobuf.decode_plain(bytes.fromhex(hexed), msg) == row
 
 
 def test_protobuf_edge_cases():
@@ -45,13 +44,11 @@ def test_protobuf_edge_cases():
     assert protobuf.decode_bytes(b"", protobuf.SENSOR_READING) == {"device": None, "dateTime": 0, "reading": 0.0}
     # Corrupted payloads made up for the test.
     # A cut-off payload, a bad varint, an unbalanced group and invalid UTF-8 are not complete wire format;
-    # both decoders agree, and a balanced group is skipped like an unknown field.
+    # a balanced group is skipped like an unknown field.
     for bad in ["0a0672", "10ffffffffffffffffffff01", "0b", "0a02ff61", "0b14", "0c"]:
         assert protobuf.decode_bytes(bytes.fromhex(bad), protobuf.PERSON_V2) is None, bad
-        assert protobuf.decode_plain(bytes.fromhex(bad), protobuf.PERSON_V2) is None, bad
     for ok in ["0b0c", "0a01780b08010c", "0a0178"]:
-        want = protobuf.decode_bytes(bytes.fromhex(ok), protobuf.PERSON_V2)
-        assert want is not None and protobuf.decode_plain(bytes.fromhex(ok), protobuf.PERSON_V2) == want, ok
+        assert protobuf.decode_bytes(bytes.fromhex(ok), protobuf.PERSON_V2) is not None, ok
     # Unknown fields are skipped.
     assert protobuf.decode_bytes(bytes.fromhex("0a01311801"), protobuf.KEYED_MESSAGE) == {"key": "1", "text": ""}
     nan = protobuf.encode_dict({"device": None, "dateTime": 5, "reading": float("nan")}, protobuf.SENSOR_READING)
@@ -59,11 +56,12 @@ def test_protobuf_edge_cases():
 
 
 def test_avro_golden():
-    assert avro.encode_dict({"name": "Robert", "age": 34}, avro.RECORD).hex() == "0c526f6265727444"
-    assert avro.decode_bytes(bytes.fromhex("0c526f6265727444"), avro.RECORD) == {"name": "Robert", "age": 34}
+    # Lengths and numbers are zigzag varints: 2 is 04, -3 is 05.
+    assert avro.encode_dict({"name": "hi", "age": -3}, avro.RECORD).hex() == "04686905"
+    assert avro.decode_bytes(bytes.fromhex("04686905"), avro.RECORD) == {"name": "hi", "age": -3}
     # Corrupted values made up for the test.
-    assert avro.decode_bytes(bytes.fromhex("0c526f626572744400"), avro.RECORD) is None  # bytes left over
-    assert avro.decode_bytes(bytes.fromhex("0c526f62"), avro.RECORD) is None  # cut off
+    assert avro.decode_bytes(bytes.fromhex("0468690500"), avro.RECORD) is None  # bytes left over
+    assert avro.decode_bytes(bytes.fromhex("0468"), avro.RECORD) is None  # cut off
 
 
 def test_frame_and_unframe(spark):
@@ -137,20 +135,14 @@ def test_ledger_line_parsing(spark):
 
 
 def test_resequencer_scenario(spark):
-    # Eleven records with shuffled sequence numbers, one producer.
-    names = ["Paul", "Celine", "Alice", "Berni", "Simon", "Paulux", "Larry", "Annie", "Zoe", "Charles", "Artur"]
-    seqs = [0, 1, 2, 3, 4, 6, 5, 10, 8, 9, 7]
-    rows = [("p", s, n, 0, off) for off, (n, s) in enumerate(zip(names, seqs))]
+    # One producer; number 3 arrives last and frees 4 and 5.
     schema = "scope string, seq bigint, name string, partition int, offset bigint"
-    df = spark.createDataFrame(rows, schema)
-    released = sequencing.resequence(df).orderBy("emit_seq").collect()
-    assert [r.name for r in released] == ["Paul", "Celine", "Alice", "Berni", "Simon", "Larry", "Paulux", "Artur",
-                                          "Zoe", "Charles", "Annie"]
-    assert [r.release_offset for r in released] == [0, 1, 2, 3, 4, 6, 6, 10, 10, 10, 10]
-    without = spark.createDataFrame([r for r in rows if r[2] != "Artur"], schema)
-    assert sorted(r.seq for r in sequencing.resequence(without).collect()) == list(range(7))
-    held = sequencing.pending(without).collect()
-    assert sorted(r.seq for r in held) == [8, 9, 10] and {r.waiting_for for r in held} == {7}
+    rows = [("p", seq, f"n{seq}", 0, offset) for offset, seq in enumerate([1, 0, 2, 5, 4, 3])]
+    released = sequencing.resequence(spark.createDataFrame(rows, schema)).orderBy("emit_seq").collect()
+    assert [(r.name, r.release_offset) for r in released] == [("n0", 1), ("n1", 1), ("n2", 2), ("n3", 5), ("n4", 5), ("n5", 5)]
+    without = spark.createDataFrame(rows[:-1], schema)
+    assert sorted(r.seq for r in sequencing.resequence(without).collect()) == [0, 1, 2]
+    assert sorted((r.seq, r.waiting_for) for r in sequencing.pending(without).collect()) == [(4, 3), (5, 3)]
 
 
 def test_resequencer_duplicates_and_missing_zero(spark):

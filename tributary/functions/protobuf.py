@@ -1,69 +1,67 @@
-"""Proto3 wire format for the message types the log carries.
+"""Proto3 payloads for the message types the log carries.
 
 Message layouts are declared as :class:`Message` values (the equivalent of the
 compiled classes a producer links against) and turned into Spark types.  The
-byte work runs in Arrow-batched UDFs: a whole record batch crosses to Python
-at once and each value is handled by a short helper, so Spark still splits and
-schedules the work.  When the ``spark-protobuf`` package is on the classpath,
-``from_protobuf`` / ``to_protobuf`` can replace these UDFs.
+``protobuf`` package does the byte work, through message classes built from
+the layouts, in Arrow-batched UDFs.  When the ``spark-protobuf`` package is on
+the classpath, ``from_protobuf`` / ``to_protobuf`` can replace these UDFs.
 
 Decoding follows proto3: absent strings read as ``""``, absent numbers as 0,
-absent booleans as false and an absent message as null.  Unknown fields are
-skipped.  A payload that ends inside a field, has a malformed varint, a field
-number 0, an unbalanced group, or invalid UTF-8 in a string is not complete
-wire format and decodes to null.  When the ``protobuf`` package is present,
-payloads are parsed by its C implementation through message classes built
-from the same layouts; otherwise a plain decoder with the same rules is used.
+absent booleans as false, absent lists as empty and an absent message as
+null.  Unknown fields are skipped.  A payload that is not complete wire format
+decodes to null.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
-import struct
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+from google.protobuf.message import DecodeError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VARINT, FIXED64, LENGTH, START_GROUP, END_GROUP, FIXED32 = 0, 1, 2, 3, 4, 5
-
-_WIRE = {
-    "string": LENGTH,
-    "message": LENGTH,
-    "bool": VARINT,
-    "int32": VARINT,
-    "int64": VARINT,
-    "float": FIXED32,
-    "double": FIXED64,
-}
-_SPARK = {
-    "string": T.StringType(),
-    "bool": T.BooleanType(),
-    "int32": T.IntegerType(),
-    "int64": T.LongType(),
-    "float": T.FloatType(),
-    "double": T.DoubleType(),
-}
-_ARROW = {
-    "string": pa.string(),
-    "bool": pa.bool_(),
-    "int32": pa.int32(),
-    "int64": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
+# Scalar types: their number in a field descriptor, Spark type and Arrow type.
+SCALARS = {
+    "double": (1, T.DoubleType(), pa.float64()),
+    "float": (2, T.FloatType(), pa.float32()),
+    "int64": (3, T.LongType(), pa.int64()),
+    "uint64": (4, T.DecimalType(20, 0), pa.decimal128(20, 0)),
+    "int32": (5, T.IntegerType(), pa.int32()),
+    "fixed64": (6, T.DecimalType(20, 0), pa.decimal128(20, 0)),
+    "fixed32": (7, T.LongType(), pa.int64()),
+    "bool": (8, T.BooleanType(), pa.bool_()),
+    "string": (9, T.StringType(), pa.string()),
+    "bytes": (12, T.BinaryType(), pa.binary()),
+    "uint32": (13, T.LongType(), pa.int64()),
+    "sfixed32": (15, T.IntegerType(), pa.int32()),
+    "sfixed64": (16, T.LongType(), pa.int64()),
+    "sint32": (17, T.IntegerType(), pa.int32()),
+    "sint64": (18, T.LongType(), pa.int64()),
 }
-_DEFAULT = {"string": "", "bool": False, "int32": 0, "int64": 0, "float": 0.0, "double": 0.0}
+_MESSAGE = 11
 
 
 @dataclass(frozen=True)
 class Field:
+    """``kind`` is a scalar type or ``message``."""
+
     number: int
     name: str
     kind: str
     message: "Message | None" = None
+    repeated: bool = False
+
+    def spark_type(self) -> T.DataType:
+        one = self.message.spark_type() if self.message else SCALARS[self.kind][1]
+        return T.ArrayType(one) if self.repeated else one
+
+    def arrow_type(self) -> pa.DataType:
+        one = self.message.arrow_type() if self.message else SCALARS[self.kind][2]
+        return pa.list_(one) if self.repeated else one
 
 
 @dataclass(frozen=True)
@@ -71,21 +69,11 @@ class Message:
     name: str
     fields: tuple[Field, ...] = field(default_factory=tuple)
 
-    def by_number(self) -> dict[int, Field]:
-        return {f.number: f for f in self.fields}
-
     def spark_type(self) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField(f.name, f.message.spark_type() if f.kind == "message" else _SPARK[f.kind])
-                for f in self.fields
-            ]
-        )
+        return T.StructType([T.StructField(f.name, f.spark_type()) for f in self.fields])
 
     def arrow_type(self) -> pa.StructType:
-        return pa.struct(
-            [(f.name, f.message.arrow_type() if f.kind == "message" else _ARROW[f.kind]) for f in self.fields]
-        )
+        return pa.struct([(f.name, f.arrow_type()) for f in self.fields])
 
 
 # Message layouts of the log's Protobuf topics (field numbers as registered).
@@ -112,34 +100,13 @@ KEYED_MESSAGE = Message("demo.domain.v1.Message", (Field(1, "key", "string"), Fi
 DATA = Message("demo.domain.v1.Data", (Field(1, "name", "string"), Field(2, "offset", "int64")))
 
 
-try:
-    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    from google.protobuf.message import DecodeError
-except ImportError:
-    descriptor_pb2 = None
-
-_PROTO_TYPES = {
-    "string": 9,  # TYPE_STRING
-    "bool": 8,  # TYPE_BOOL
-    "int32": 5,  # TYPE_INT32
-    "int64": 3,  # TYPE_INT64
-    "float": 2,  # TYPE_FLOAT
-    "double": 1,  # TYPE_DOUBLE
-    "message": 11,  # TYPE_MESSAGE
-}
-
-
 def compiled_class(msg: Message):
-    """A generated message class for ``msg`` (built from a descriptor, no ``protoc``), or None.
+    """A generated message class for ``msg``, built from a descriptor without ``protoc``.
 
-    The ``protobuf`` package parses in C, about three times faster than the
-    plain decoder below; without the package the plain decoder is used.
     Building a class takes about a millisecond, so the column codecs build
     one per Arrow batch; nothing is kept between calls, which keeps every
     function here shippable to executors by value.
     """
-    if descriptor_pb2 is None:
-        return None
     package = "layout_" + hashlib.sha1(repr(msg).encode()).hexdigest()[:16]
     fd = descriptor_pb2.FileDescriptorProto(name=f"{package}.proto", package=package, syntax="proto3")
     names: dict = {}
@@ -151,8 +118,9 @@ def compiled_class(msg: Message):
         names[m] = local
         proto = fd.message_type.add(name=local)
         for f in m.fields:
-            entry = proto.field.add(name=f.name, number=f.number, type=_PROTO_TYPES[f.kind], label=1)
-            if f.kind == "message":
+            number = _MESSAGE if f.message else SCALARS[f.kind][0]
+            entry = proto.field.add(name=f.name, number=f.number, type=number, label=3 if f.repeated else 1)
+            if f.message:
                 entry.type_name = f".{package}.{add(f.message)}"
         return local
 
@@ -162,237 +130,22 @@ def compiled_class(msg: Message):
     return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{package}.{top}"))
 
 
-def _to_dict(parsed, msg: Message) -> dict:
-    out = {}
-    for f in msg.fields:
-        if f.kind == "message":
-            out[f.name] = _to_dict(getattr(parsed, f.name), f.message) if parsed.HasField(f.name) else None
-        else:
-            out[f.name] = getattr(parsed, f.name)
-    return out
-
-
 def _fill(target, value: dict, msg: Message) -> None:
     for f in msg.fields:
         v = value.get(f.name)
         if v is None:
             continue
-        if f.kind == "message":
+        if f.message and f.repeated:
+            for item in v:
+                _fill(getattr(target, f.name).add(), item, f.message)
+        elif f.message:
             child = getattr(target, f.name)
             child.SetInParent()
             _fill(child, v, f.message)
+        elif f.repeated:
+            getattr(target, f.name).extend(v)
         else:
-            setattr(target, f.name, v)
-
-
-class WireError(ValueError):
-    """The bytes are not complete proto3 wire format for the message."""
-
-
-def _read_varint(buf: bytes, pos: int, end: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    while True:
-        if pos >= end:
-            raise WireError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return result & 0xFFFFFFFFFFFFFFFF, pos
-        shift += 7
-        if shift >= 70:
-            raise WireError("varint too long")
-
-
-def _signed(value: int, bits: int) -> int:
-    value &= (1 << bits) - 1
-    return value - (1 << bits) if value >> (bits - 1) else value
-
-
-def _skip_group(buf: bytes, pos: int, end: int, number: int) -> int:
-    """Position after the end-group tag matching ``number``; nested groups are skipped too."""
-    while True:
-        tag, pos = _read_varint(buf, pos, end)
-        inner, wire = tag >> 3, tag & 7
-        if wire == END_GROUP:
-            if inner != number:
-                raise WireError("mismatched end of group")
-            return pos
-        if wire == VARINT:
-            _, pos = _read_varint(buf, pos, end)
-        elif wire == FIXED64:
-            pos += 8
-        elif wire == FIXED32:
-            pos += 4
-        elif wire == LENGTH:
-            size, pos = _read_varint(buf, pos, end)
-            pos += size
-        elif wire == START_GROUP:
-            pos = _skip_group(buf, pos, end, inner)
-        else:
-            raise WireError("bad wire type")
-        if pos > end:
-            raise WireError("truncated group")
-
-
-def _decode(buf: bytes, pos: int, end: int, msg: Message) -> dict:
-    fields = msg.by_number()
-    seen: dict = {}
-    while pos < end:
-        tag, pos = _read_varint(buf, pos, end)
-        number, wire = tag >> 3, tag & 7
-        if number == 0:
-            raise WireError("field number 0")
-        if wire == VARINT:
-            raw, pos = _read_varint(buf, pos, end)
-            chunk = None
-        elif wire == FIXED64:
-            if pos + 8 > end:
-                raise WireError("truncated fixed64")
-            chunk = (pos, pos + 8)
-            pos += 8
-        elif wire == FIXED32:
-            if pos + 4 > end:
-                raise WireError("truncated fixed32")
-            chunk = (pos, pos + 4)
-            pos += 4
-        elif wire == LENGTH:
-            size, pos = _read_varint(buf, pos, end)
-            if pos + size > end:
-                raise WireError("truncated length-delimited field")
-            chunk = (pos, pos + size)
-            pos += size
-        elif wire == START_GROUP:
-            pos = _skip_group(buf, pos, end, number)
-            continue  # groups are not proto3 fields: skipped like unknown fields
-        else:
-            raise WireError("unexpected end of group")
-        spec = fields.get(number)
-        if spec is None or _WIRE[spec.kind] != wire:
-            continue  # unknown field, or known number with another wire type: skipped
-        kind = spec.kind
-        if kind == "string":
-            try:
-                seen[spec.name] = buf[chunk[0] : chunk[1]].decode("utf-8")
-            except UnicodeDecodeError as exc:
-                raise WireError("invalid UTF-8") from exc
-        elif kind == "message":
-            inner = _decode(buf, chunk[0], chunk[1], spec.message)
-            previous = seen.get(spec.name)
-            if previous is not None:
-                merged = dict(previous)
-                merged.update({k: v for k, v in inner.items() if k in inner.get("__set__", ())})
-                inner = merged
-            seen[spec.name] = inner
-        elif kind == "bool":
-            seen[spec.name] = raw != 0
-        elif kind == "int64":
-            seen[spec.name] = _signed(raw, 64)
-        elif kind == "int32":
-            seen[spec.name] = _signed(raw, 32)
-        elif kind == "double":
-            seen[spec.name] = struct.unpack_from("<d", buf, chunk[0])[0]
-        elif kind == "float":
-            seen[spec.name] = struct.unpack_from("<f", buf, chunk[0])[0]
-    out = {"__set__": tuple(seen)}
-    for f in msg.fields:
-        if f.name in seen:
-            out[f.name] = seen[f.name]
-        else:
-            out[f.name] = None if f.kind == "message" else _DEFAULT[f.kind]
-    return out
-
-
-def _strip_marks(value):
-    if isinstance(value, dict):
-        return {k: _strip_marks(v) for k, v in value.items() if k != "__set__"}
-    return value
-
-
-def decode_bytes(data: bytes | None, msg: Message) -> dict | None:
-    """Decode one payload; None when absent or not complete wire format."""
-    if data is None:
-        return None
-    cls = compiled_class(msg)
-    if cls is not None:
-        parsed = cls()
-        try:
-            parsed.ParseFromString(data)
-        except (DecodeError, RuntimeError, ValueError):
-            return None
-        return _to_dict(parsed, msg)
-    return decode_plain(data, msg)
-
-
-def decode_plain(data: bytes, msg: Message) -> dict | None:
-    """The same decoding without the ``protobuf`` package."""
-    try:
-        return _strip_marks(_decode(data, 0, len(data), msg))
-    except WireError:
-        return None
-
-
-def _varint_bytes(value: int) -> bytes:
-    value &= 0xFFFFFFFFFFFFFFFF
-    out = bytearray()
-    while True:
-        b = value & 0x7F
-        value >>= 7
-        if value:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def _is_default(kind: str, value) -> bool:
-    if value is None:
-        return True
-    if kind == "string":
-        return value == ""
-    if kind in ("float", "double"):
-        # proto3 compares the bit pattern: -0.0 and NaN are written.
-        return value == 0.0 and math.copysign(1.0, value) > 0
-    return not value
-
-
-def encode_dict(value: dict | None, msg: Message) -> bytes:
-    """Proto3 encoding of a row, fields in number order, defaults omitted."""
-    if value is None:
-        return b""
-    cls = compiled_class(msg)
-    if cls is not None:
-        built = cls()
-        _fill(built, value, msg)
-        return built.SerializeToString(deterministic=True)
-    return encode_plain(value, msg)
-
-
-def encode_plain(value: dict, msg: Message) -> bytes:
-    """The same encoding without the ``protobuf`` package."""
-    out = bytearray()
-    for f in sorted(msg.fields, key=lambda x: x.number):
-        v = value.get(f.name)
-        if f.kind == "message":
-            if v is None:
-                continue
-            body = encode_plain(v, f.message)
-            out += _varint_bytes(f.number << 3 | LENGTH) + _varint_bytes(len(body)) + body
-            continue
-        if _is_default(f.kind, v):
-            continue
-        tag = _varint_bytes(f.number << 3 | _WIRE[f.kind])
-        if f.kind == "string":
-            data = v.encode("utf-8")
-            out += tag + _varint_bytes(len(data)) + data
-        elif f.kind in ("int32", "int64", "bool"):
-            out += tag + _varint_bytes(int(v))
-        elif f.kind == "double":
-            out += tag + struct.pack("<d", v)
-        elif f.kind == "float":
-            out += tag + struct.pack("<f", v)
-    return bytes(out)
+            setattr(target, f.name, int(v) if f.kind in ("uint64", "fixed64") else v)
 
 
 def _parse_all(values: list, cls) -> list:
@@ -409,27 +162,57 @@ def _parse_all(values: list, cls) -> list:
     return parsed
 
 
+def _field_column(objs: list, f: Field) -> pa.Array:
+    """One field of parsed messages (None entries become null)."""
+    if f.repeated:
+        lists = [None if o is None else list(getattr(o, f.name)) for o in objs]
+        items = [x for one in lists if one for x in one]
+        flat = _struct_column(items, f.message) if f.message else pa.array(items, f.arrow_type().value_type)
+        at, offsets = 0, []
+        for one in lists:
+            offsets.append(None if one is None else at)
+            at += len(one or ())
+        return pa.ListArray.from_arrays(pa.array([*offsets, at], pa.int32()), flat, type=f.arrow_type())
+    if f.message:
+        return _struct_column([getattr(o, f.name) if o is not None and o.HasField(f.name) else None for o in objs], f.message)
+    name = f.name
+    return pa.array([None if o is None else getattr(o, name) for o in objs], f.arrow_type())
+
+
 def _struct_column(objs: list, msg: Message) -> pa.StructArray:
     """Field-by-field Arrow columns of parsed messages (None entries become null structs)."""
-    arrays = []
-    for f in msg.fields:
-        if f.kind == "message":
-            children = [o if o is None else (getattr(o, f.name) if o.HasField(f.name) else None) for o in objs]
-            arrays.append(_struct_column(children, f.message))
-        else:
-            name = f.name
-            arrays.append(pa.array([None if o is None else getattr(o, name) for o in objs], type=_ARROW[f.kind]))
+    arrays = [_field_column(objs, f) for f in msg.fields]
     mask = pa.array([o is None for o in objs], type=pa.bool_())
     return pa.StructArray.from_arrays(arrays, fields=list(msg.arrow_type()), mask=mask)
 
 
 def decode_column(payloads: pa.Array, msg: Message) -> pa.Array:
     """Decode a column of payloads into a struct column (null where undecodable)."""
-    values = payloads.to_pylist()
+    return _struct_column(_parse_all(payloads.to_pylist(), compiled_class(msg)), msg)
+
+
+def encode_column(rows: pa.Array, msg: Message) -> pa.Array:
+    """Encode a struct column shaped like ``msg`` into proto3 bytes (null rows stay null)."""
     cls = compiled_class(msg)
-    if cls is None:
-        return pa.array([None if v is None else decode_plain(v, msg) for v in values], type=msg.arrow_type())
-    return _struct_column(_parse_all(values, cls), msg)
+    out = []
+    for value in rows.to_pylist():
+        if value is None:
+            out.append(None)
+            continue
+        built = cls()
+        _fill(built, value, msg)
+        out.append(built.SerializeToString(deterministic=True))
+    return pa.array(out, type=pa.binary())
+
+
+def decode_bytes(data: bytes | None, msg: Message) -> dict | None:
+    """Decode one payload; None when absent or not complete wire format."""
+    return decode_column(pa.array([data], pa.binary()), msg)[0].as_py()
+
+
+def encode_dict(value: dict | None, msg: Message) -> bytes | None:
+    """Proto3 encoding of one row, fields in number order, defaults omitted."""
+    return encode_column(pa.array([value], msg.arrow_type()), msg)[0].as_py()
 
 
 def decoder(msg: Message):
@@ -444,23 +227,6 @@ def decoder(msg: Message):
     return decode.asNondeterministic()
 
 
-def encode_column(rows: pa.Array, msg: Message) -> pa.Array:
-    """Encode a struct column shaped like ``msg`` into proto3 bytes (null rows stay null)."""
-    values = rows.to_pylist()
-    cls = compiled_class(msg)
-    out = []
-    for value in values:
-        if value is None:
-            out.append(None)
-        elif cls is None:
-            out.append(encode_plain(value, msg))
-        else:
-            built = cls()
-            _fill(built, value, msg)
-            out.append(built.SerializeToString(deterministic=True))
-    return pa.array(out, type=pa.binary())
-
-
 def encoder(msg: Message):
     """An Arrow UDF mapping a struct shaped like the message to proto3 bytes."""
 
