@@ -27,8 +27,11 @@ def _logit(p: Column) -> Column:
 
 def document_evidence(df: DataFrame, labels: DataFrame, text: str, doc_id: str, label: str, keep: list[str], per_class: int) -> DataFrame:
     """Add ``evidence``, the chance that a document is good by its text alone; a null or empty text has 0."""
-    known = df.select(df[doc_id].alias("key"), df[text].alias("body")).join(labels.select(labels[doc_id].alias("key"), (labels[label] > 0).alias("good")).dropna(), "key")
-    features, good = sample_features(bounded_sample(known, "good", F.col("key"), per_class), "body", "good")
+    known = labels.select(labels[doc_id].alias("key"), (labels[label] > 0).alias("good")).dropna()
+    # The sample is drawn from the labels, so that only its own few rows meet the texts.
+    chosen = F.broadcast(bounded_sample(known, "good", F.col("key"), per_class))
+    labelled = df.select(df[doc_id].alias("key"), df[text].alias("body")).join(chosen, "key")
+    features, good = sample_features(labelled, "body", "good")
     good = np.array(good, bool)
     both = good.any() and not good.all()
     weights, bias = fit_svm(features, good) if both else (np.zeros(features.shape[1]), 0.0)
