@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.envelope import ENVELOPE_COLUMNS, HEADERS, position_text, read_log, read_table, utf8_text
+from tributary.envelope import HEADERS, position_text, read_log, read_table, utf8_text
 from tributary.functions import headers as hdr
 from tributary.functions.keys import counter_key
 from tributary.functions import partitioning
