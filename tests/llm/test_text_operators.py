@@ -69,7 +69,6 @@ def test_personal_data_matches_plain_patterns(spark):
         assert base == plain_spans(r["text"])
         assert all((r["text"] or "")[s["start"] : s["end"]] == s["value"] for s in r["spans"])
 
-
     found = pii.find_spans(df)
     for r in found.select("text", *pii.span_digests(found)).collect():
         base = plain_spans(r["text"])
@@ -95,6 +94,28 @@ def test_masking(spark):
     assert masked == {1: "é [email] or [phone]!", 2: None, 3: "clean"}
 
 
+def test_personal_data_in_texts_with_very_many_matches(spark, tmp_path):
+    """Many numbers, addresses and overlapping spans in one text: right places and masks, in reasonable time."""
+    rng = random.Random(3)
+    units = ["é 12 34 5 ", "a@b.cd ", "10.0.0.1@x.yz;", "+1 988 555 2485, ", "10.1.2.3 ", "4111 1111 1111 1111. "]
+    texts = ["".join(rng.choice(units) for _ in range(n)) for n in (499, 1_200, 20_000)] + ["12 a " * 50_000]
+    spark.createDataFrame([(t,) for t in texts], "text string").write.parquet(str(tmp_path / "texts"))
+    df = spark.read.parquet(str(tmp_path / "texts"))
+    found = {r["text"]: r["spans"] for r in pii.find_spans(df).collect()}
+    masked = sorted(r["text"] for r in pii.mask(pii.find_spans(df)).collect())
+    expected = []
+    for text in texts:
+        spans = plain_spans(text)
+        assert [(s["kind"], s["start"], s["end"]) for s in found[text] if s["kind"] in pii.BASE_KINDS] == spans
+        at, pieces = 0, []
+        for kind, start, end in sorted(((s["kind"], s["start"], s["end"]) for s in found[text]), key=lambda s: (s[1], -s[2])):
+            if start >= at:
+                pieces += [text[at:start], f"[{kind}]"]
+            at = max(at, end)
+        expected.append("".join(pieces) + text[at:])
+    assert masked == sorted(expected)
+
+
 def test_url_rules(spark):
     rows = [
         (1, "https://a.Example.NET/en/1?x=/fr/", "a.example.net", "/en/1", "example.net/en/", "allow"),

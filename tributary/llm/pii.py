@@ -21,11 +21,12 @@ KINDS = (*BASE_KINDS, "iban", "short_card")
 MIN_SCORE = 0.6
 
 # The look-behinds start a match only where a run of its first characters starts, so that long runs
-# are read once; possessive quantifiers (++) never give back what they read.
+# are read once; possessive quantifiers (++) never give back what they read.  Runs of digits too short for
+# any card are not even proposed.
 _PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{4}){1,6}"
     r"(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -42,6 +43,8 @@ _CONTEXT = {
 }
 _SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "short_card": 0.4}
 _CONTEXT_GAIN = 0.2
+# Matches that are located, or masked, at a time.
+RUN = 500
 _SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,score:double>"
 
 
@@ -75,10 +78,20 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 
 def _located(found: Column, gaps: Column) -> Column:
-    """Each match with its place, from the texts between matches: struct<start, end, value, near>."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint,value:string,near:string>>").alias("out"))
+    """Each match with its place, from the texts between matches: struct<start, end, value, near>.
 
-    def step(state: Column, i: Column) -> Column:
+    Places are summed up within runs of ``RUN`` matches, then over the runs,
+    so that the work stays in proportion to very many matches in one text.
+    """
+    places = "array<struct<start:bigint,end:bigint,value:string,near:string>>"
+
+    def begin(items: str) -> Column:
+        return F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(items).alias("out"))
+
+    def placed(x: Column, first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), last.alias("end"), x["value"].alias("value"), x["near"].alias("near"))
+
+    def add_match(state: Column, i: Column) -> Column:
         value, gap = F.get(found, i), F.get(gaps, i)
         first = state["at"] + F.length(gap)
         last = first + F.length(value)
@@ -86,8 +99,15 @@ def _located(found: Column, gaps: Column) -> Column:
         item = F.struct(first.alias("start"), last.alias("end"), value.alias("value"), near.alias("near"))
         return F.struct(last.alias("at"), F.array_append(state["out"], item).alias("out"))
 
-    indexes = F.sequence(F.lit(0), F.size(found) - 1)
-    return F.when(F.size(found) > 0, F.aggregate(indexes, start, step, lambda s: s["out"]))
+    def run(first: Column) -> Column:
+        return F.aggregate(F.sequence(first, F.least(first + RUN, F.size(found)) - 1), begin(places), add_match)
+
+    def add_run(state: Column, part: Column) -> Column:
+        moved = F.transform(part["out"], lambda x: placed(x, x["start"] + state["at"], x["end"] + state["at"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.array_append(state["out"], moved).alias("out"))
+
+    runs = F.transform(F.sequence(F.lit(0), F.size(found) - 1, F.lit(RUN)), run)
+    return F.when(F.size(found) > 0, F.flatten(F.aggregate(runs, begin(f"array<{places}>"), add_run, lambda s: s["out"])))
 
 
 def _spans(kind: str, located: Column) -> Column:
@@ -119,11 +139,9 @@ def find_spans(df: DataFrame, text: str = "text", output: str = "spans") -> Data
         matches = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
         found[f"\0{kind}"] = F.when(F.contains(whole, F.lit(_NEEDS[kind])), matches) if kind in _NEEDS else matches
     df = df.withColumns(found)
-    located = {
-        f"\0{kind}": _located(df[f"\0{kind}"], F.when(F.size(df[f"\0{kind}"]) > 0, F.split(whole, pattern, -1)))
-        for kind, pattern in _PATTERNS.items()
-    }
-    df = df.withColumns(located)
+    # A column of their own: inside the sums they would be split anew for every match.
+    df = df.withColumns({f"\0{k} gaps": F.when(F.size(df[f"\0{k}"]) > 0, F.split(whole, p, -1)) for k, p in _PATTERNS.items()})
+    df = df.withColumns({f"\0{k}": _located(df[f"\0{k}"], df[f"\0{k} gaps"]) for k in _PATTERNS})
     none = F.array().cast(f"array<{_SPAN}>")
     parts = [F.coalesce(_spans(k, df["\0" + ("card" if k == "short_card" else k)]), none) for k in KINDS]
     return df.select(*[df[c] for c in names], F.concat(*parts).alias(output))
@@ -135,21 +153,33 @@ def mask(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     Where spans overlap, the one that starts first names the mask and the
     whole stretch goes.  Texts without spans, nulls included, stay as they are.
     """
-    whole = df[text]
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    names = df.columns
+    by_start = F.array_sort(df[spans], lambda a, b: F.when(a["start"] != b["start"], F.sign(a["start"] - b["start"]).cast("int")).otherwise(F.sign(b["end"] - a["end"]).cast("int")))
+    df = df.withColumn("\0ordered", by_start)
+    whole, ordered = df[text], df["\0ordered"]
 
-    def step(state: Column, x: Column) -> Column:
-        # The text up to the span; negative lengths (overlaps) give the empty text.
-        before = F.substr(whole, (state["at"] + 1).cast("int"), (x["start"] - state["at"]).cast("int"))
+    def mask_span(state: Column, x: Column) -> Column:
+        # The text up to the span; overlapping spans have none and no tag of their own.
+        before = F.left(state["rest"], F.greatest(x["start"] - state["at"], F.lit(0)).cast("int"))
         tag = F.when(x["start"] >= state["at"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.concat(state["out"], before, tag).alias("out"))
+        to = F.greatest(state["at"], x["end"])
+        rest = F.substr(state["rest"], (to - state["at"] + 1).cast("int"))
+        return F.struct(to.alias("at"), rest.alias("rest"), F.concat(state["out"], before, tag).alias("out"))
+
+    def mask_run(state: Column, run: Column) -> Column:
+        # Only the stretch of text that a run of spans covers is cut up span by span.
+        to = F.greatest(state["at"], F.array_max(F.transform(run, lambda x: x["end"])))
+        stretch = F.substr(whole, (state["at"] + 1).cast("int"), (to - state["at"]).cast("int"))
+        begin = F.struct(state["at"].alias("at"), stretch.alias("rest"), F.lit("").alias("out"))
+        return F.struct(to.alias("at"), F.array_append(state["out"], F.aggregate(run, begin, mask_span, lambda s: s["out"])).alias("out"))
 
     def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substr(whole, (state["at"] + 1).cast("int"), F.length(whole)))
+        return F.concat(F.array_join(state["out"], ""), F.substr(whole, (state["at"] + 1).cast("int")))
 
-    by_start = F.array_sort(df[spans], lambda a, b: F.when(a["start"] != b["start"], F.sign(a["start"] - b["start"]).cast("int")).otherwise(F.sign(b["end"] - a["end"]).cast("int")))
-    masked = F.aggregate(by_start, start, step, finish)
-    return df.withColumn(text, F.when(F.size(df[spans]) > 0, masked).otherwise(whole))
+    runs = F.transform(F.sequence(F.lit(0), F.size(ordered) - 1, F.lit(RUN)), lambda i: F.slice(ordered, i + 1, F.lit(RUN)))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
+    masked = F.when(F.size(ordered) > 0, F.aggregate(runs, start, mask_run, finish)).otherwise(whole)
+    return df.select(*[masked.alias(c) if c == text else df[c] for c in names])
 
 
 def _is(kind: str) -> Callable[[Column], Column]:
