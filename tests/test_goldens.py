@@ -7,6 +7,7 @@ directions, so encoders are checked against fixed bytes.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,17 @@ def test_resequencer_duplicates_and_missing_zero(spark):
     assert held == {("a", 1): 0, ("a", 2): 0}
 
 
+@pytest.mark.parametrize("bucket", [1, 7, 10, 100_000])
+def test_first_missing_number(spark, bucket):
+    rng = random.Random(2)
+    arrived = {None: {0, 1, 2}, "late start": {3, 4}, "negative only": {-1}}
+    for i in range(60):
+        arrived[f"p{i}"] = set(range(-(i % 3), rng.randrange(1, 40))) - {rng.randrange(45) for _ in range(i % 4)} or {0}
+    df = spark.createDataFrame([(scope, n) for scope, numbers in arrived.items() for n in numbers], "scope string, seq bigint")
+    found = {r.scope: r.waiting_for for r in sequencing.first_missing(df, bucket=bucket).collect()}
+    assert found == {scope: next(n for n in range(100) if n not in numbers) for scope, numbers in arrived.items()}
+
+
 def test_time_reorder_scenario(spark):
     # Seconds: a (ts 2), b (1), c (6), d (0) arrive in that order.  Released at
     # greatest(newest seen, ts + 5): d 6, b 6, a 7, c 11; only d is late.

@@ -2,14 +2,13 @@
 
 Records carry a producer sequence number (from 0).  A record is released
 once every number from 0 up to its own has arrived; later copies of a number
-are duplicates.  The first missing number of a scope is found with an
-anti-join of ``(scope, seq + 1)`` against the present numbers, which shuffles
-on ``(scope, seq)`` and so never puts a whole producer on one task.
+are duplicates.  The first missing number of a scope is looked for only in its
+first incomplete bucket of numbers, so no task ever sees a whole producer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import ordering
@@ -22,18 +21,24 @@ def first_arrivals(records: DataFrame, scope: str = "scope", seq: str = "seq") -
     return firsts.select(scope, seq, "_first.*")
 
 
-def first_missing(present: DataFrame, scope: str = "scope", seq: str = "seq") -> DataFrame:
-    """Per scope, the lowest sequence number >= 0 that has not arrived (``waiting_for``)."""
-    nums = present.select(scope, seq).where(F.col(seq) >= 0)
-    candidates = nums.select(scope, (F.col(seq) + 1).alias(seq)).unionByName(
-        present.select(scope).distinct().withColumn(seq, F.lit(0).cast("bigint"))
-    )
-    absent = candidates.join(
-        nums.select(F.col(scope).alias("_s"), F.col(seq).alias("_q")),
-        F.col(scope).eqNullSafe(F.col("_s")) & (F.col(seq) == F.col("_q")),
-        "left_anti",
-    )
-    return absent.groupBy(scope).agg(F.min(seq).alias("waiting_for"))
+def first_missing(present: DataFrame, scope: str = "scope", seq: str = "seq", bucket: int = ordering.SEQ_BUCKET) -> DataFrame:
+    """Per scope, the lowest sequence number >= 0 that has not arrived (``waiting_for``).
+
+    ``present`` holds each number of a scope once.  Counts per bucket tell
+    which is the first one with a gap; only its numbers are put in order.
+    """
+    slot = ordering.number_bucket(F.col(seq), bucket)
+    counts = present.groupBy(scope, F.greatest(slot, F.lit(-1)).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    # Full buckets 0, 1, ... k - 1 stand at places 1, 2, ... k of their scope; the next one has the gap.
+    full = (F.col("_bucket") >= 0) & (F.col("_n") == bucket)
+    place = F.row_number().over(Window.partitionBy(scope, full).orderBy("_bucket"))
+    leading = counts.withColumn("_leads", full & (F.col("_bucket") == place - 1))
+    gaps = leading.groupBy(scope).agg(F.count_if("_leads").alias("_bucket")).select(F.col(scope).alias("_s"), "_bucket")
+    inside = present.select(scope, seq).join(gaps, F.col(scope).eqNullSafe(F.col("_s")) & (slot == F.col("_bucket")))
+    expected = F.col("_bucket") * bucket + F.row_number().over(Window.partitionBy("_s", "_bucket").orderBy(seq)) - 1
+    in_place = inside.select("_s", (F.col(seq) == expected).alias("_ok")).groupBy("_s").agg(F.count_if("_ok").alias("_before"))
+    found = gaps.join(in_place.withColumnRenamed("_s", "_t"), F.col("_s").eqNullSafe(F.col("_t")), "left")
+    return found.select(F.col("_s").alias(scope), (F.col("_bucket") * bucket + F.coalesce("_before", F.lit(0))).alias("waiting_for"))
 
 
 def _with_cursor(firsts: DataFrame, scope: str, seq: str) -> DataFrame:
