@@ -39,6 +39,23 @@ def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert [f[1] for f in got[120]] == [i for i in range(100, 121) if i != 120]
 
 
+def test_copies_of_a_vector_hide_no_neighbours(spark):
+    """A third of the rows alike, and near every query: what lies behind them is found all the same."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3600, 48)) + 0.6
+    vectors[rng.permutation(3600)[:1200]] = 0.6
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got: dict = {}
+    for r in neighbours.search(df, F.col("vec_id") % 20 == 0, 20).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for q, found in got.items():
+        scores = (vectors @ vectors[q]).round(12)
+        hits += len(found & set([i for i in np.lexsort((np.arange(3600), -scores)) if i != q][:20]))
+    assert len(got) == 180 and hits / (20 * len(got)) >= 0.96
+
+
 def test_neighbours_of_few_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (20, [2.0, 2.0])], "vec_id bigint, embedding array<double>")
     got = [tuple(r) for r in neighbours.search(df, F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect()]

@@ -4,6 +4,7 @@ Every vector is represented by the order of its nearest pivots.  Inverted
 files list, for each pivot, the vectors that have it among their nearest and
 at which place.  A query adds up footrule distances over the files of its own
 nearest pivots and reranks the best share of the vectors by inner product.
+Equal vectors take one place together, so copies never crowd out others.
 """
 
 from __future__ import annotations
@@ -47,6 +48,23 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :prefix]
 
 
+def alike(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group equal vectors: a row of each group, then the rows of its ``most`` smallest ids and their groups.
+
+    ``ids`` must rise; groups come in order of their first row.
+    """
+    groups: dict[bytes, int] = {}
+    # Adding 0 turns -0 into 0.
+    group = np.array([groups.setdefault(v.tobytes(), len(groups)) for v in vectors + 0.0], np.int64)
+    rows = np.argsort(group, kind="stable")
+    repeated = np.zeros(len(rows), bool)
+    repeated[1:] = (group[rows][1:] == group[rows][:-1]) & (ids[rows][1:] == ids[rows][:-1])
+    rows = rows[~repeated]
+    starts = np.searchsorted(group[rows], np.arange(len(groups)))
+    kept = rows[np.arange(len(rows)) - starts[group[rows]] < most]
+    return rows[starts], kept, group[kept]
+
+
 class InvertedFiles:
     """For each pivot its place in the order of every vector; ``prefix`` where it isn't among the nearest."""
 
@@ -100,14 +118,19 @@ def search(df: DataFrame, is_query: Column, k: int, vector: str = "embedding", v
         (own, members), (query_ids, questions) = (ids[~asks], vectors[~asks]), (ids[asks], vectors[asks])
         found = []
         if len(own) and len(query_ids):
-            files = InvertedFiles(nearest_pivots(levelled(members, longest), pivots, prefix), len(pivots))
             count = max(k + 1, LEAST_RERANKED, int(np.ceil(reranked * len(own))))
+            # One more than k, as the query itself may be among the copies.
+            firsts, kept, group = alike(own, members, k + 1)
+            own, members = own[kept], members[firsts]
+            files = InvertedFiles(nearest_pivots(levelled(members, longest), pivots, prefix), len(pivots))
             for query_id, question, order in zip(query_ids, questions, nearest_pivots(np.c_[questions, np.zeros(len(questions))], pivots, prefix), strict=True):
                 near = files.closest(order, count)
-                near = near[own[near] != query_id]
-                scores = (members[near] * question).sum(axis=1)
-                best = np.lexsort((own[near], -scores))[:k]
-                found.append((np.full(len(best), query_id), own[near][best], scores[best]))
+                scores = np.full(len(members), -np.inf)
+                scores[near] = (members[near] * question).sum(axis=1)
+                scores = scores[group]
+                others = np.flatnonzero((scores > -np.inf) & (own != query_id))
+                best = others[np.lexsort((own[others], -scores[others]))[:k]]
+                found.append((np.full(len(best), query_id), own[best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
