@@ -25,9 +25,9 @@ def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents that are in no language: null texts and texts without letters, labelled documents or not."""
     known = language.predict(_set_apart(docs), language.fit(docs), text="\0text")
-    return _restored(known.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
+    return _restored(known.where("has_letters"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 
+def test_unlabelled_documents_stay(spark, tmp_path):
+    rows = [(1, "plain prose", None), (2, "проза", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_stages_drop_what_they_should(spark, tmp_path):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")

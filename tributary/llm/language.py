@@ -79,7 +79,7 @@ def _vote(sides: list, pairs: dict, row: np.ndarray) -> tuple:
 
 
 def predict(df: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from each whole text.
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``has_letters`` from each whole text.
 
     A null text, or one without any letter, is ``und`` with score 0, and so
     is every text if nothing labelled was there to learn from.
@@ -89,9 +89,9 @@ def predict(df: DataFrame, model: Model, text: str = "text", keep: list[str] | N
 
     def compute(texts: list[bytes | None]) -> list:
         rows = margins(texts, model.weights, model.bias) if model.pairs else np.zeros((len(texts), 0))
-        languages, scores = [], []
-        for text, row in zip(texts, rows, strict=True):
-            if not families or not has_letter(text):
+        languages, scores, lettered = [], [], [has_letter(t) for t in texts]
+        for letters, row in zip(lettered, rows, strict=True):
+            if not families or not letters:
                 languages.append(UNKNOWN)
                 scores.append(0.0)
                 continue
@@ -99,6 +99,6 @@ def predict(df: DataFrame, model: Model, text: str = "text", keep: list[str] | N
             language, surer = _vote([(code,) for code in group], columns, row)
             languages.append(language[0])
             scores.append(float(sure * surer))
-        return [languages, scores]
+        return [languages, scores, lettered]
 
-    return map_texts(df, text, compute, "lang_pred string, score double", keep)
+    return map_texts(df, text, compute, "lang_pred string, score double, has_letters boolean", keep)
