@@ -130,6 +130,24 @@ def test_producers_and_router_append_once(spark, small_dir, tmp_path):
     assert spark.read.parquet(side).count() == routing.unrouted_messages(spark, small_dir).count() > 0
 
 
+def test_changed_people_are_appended_again(spark, small_dir, tmp_path):
+    folder, changed = str(tmp_path / "topics"), tmp_path / "changed"
+    n = produce.produce_person_records(spark, small_dir, folder).count()
+    assert produce.produce_person_records(spark, small_dir, folder).count() == 0
+    changed.mkdir()
+    for table in ("schema_catalog", "log_records"):
+        (changed / f"{table}.parquet").symlink_to(f"{small_dir}/{table}.parquet")
+    people = spark.read.parquet(f"{small_dir}/people.parquet")
+    one = people.where("updated_ts is not null").orderBy(F.desc("updated_ts"), "person_id").limit(1)
+    newer = one.withColumns({"updated_ts": F.col("updated_ts") + F.expr("interval 1 hour"), "name": F.lit("Renamed")})
+    people.unionByName(newer).write.parquet(str(changed / "people.parquet"))
+    again = produce.produce_person_records(spark, str(changed), folder).collect()
+    assert [bytes(r.key).decode() for r in again] == [str(one.first().person_id)] and b"Renamed" in again[0].value
+    assert produce.produce_person_records(spark, str(changed), folder).count() == 0
+    stored = spark.read.parquet(folder)
+    assert stored.count() == n + 1 == stored.select("topic", "partition", "offset").distinct().count()
+
+
 def test_ordered_events_lie_in_a_folder_per_target(spark, small_dir, tmp_path):
     path = str(tmp_path / "events")
     n = routing.route_and_reorder(spark, small_dir, path, str(tmp_path / "side")).count()

@@ -77,7 +77,7 @@ def produce_sensor_readings(spark: SparkSession, data_dir: str, target: str | No
 def produce_person_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Encode each person's latest state as framed Protobuf Person v2 and append it to topic person-proto.
 
-    Returns what was appended; a person whom the folder holds already is left out.
+    Returns what was appended; a state (person and ``updated_ts``) that the folder holds already is left out.
     """
     people = latest_people(read_table(spark, data_dir, "people"))
     key = F.encode(F.col("person_id").cast("string"), "UTF-8")
@@ -94,7 +94,7 @@ def produce_person_records(spark: SparkSession, data_dir: str, target: str | Non
         F.lit(None).cast(HEADERS).alias("headers"),
     )
     log = read_log(spark, data_dir).where(F.col("topic") == "person-proto")
-    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "person_id", log=log)
+    placed = topic_sink.append_new(records, target or run_dir(spark, "topics"), "person_id", log=log, changing=True)
     return placed.select(*ENVELOPE_COLUMNS)
 
 

@@ -53,7 +53,12 @@ SOURCE = T.StructType([
 
 
 def append_new(
-    records: DataFrame, path: str, source_id: str, source_partition: str | None = None, log: DataFrame | None = None
+    records: DataFrame,
+    path: str,
+    source_id: str,
+    source_partition: str | None = None,
+    log: DataFrame | None = None,
+    changing: bool = False,
 ) -> DataFrame:
     """Append records made from source rows, each source row once; return what was appended.
 
@@ -61,14 +66,20 @@ def append_new(
     where it is itself a log record.  Both are stored beside the envelope
     columns, and rows that the topic folder at ``path`` holds already are left
     out.  The others get offsets in order of their number, after the end of
-    ``log`` and of the folder.
+    ``log`` and of the folder.  Where source rows are ``changing``, the
+    record's timestamp is part of the name: each state is appended once.
     """
     spark = records.sparkSession
     part = F.col(source_partition) if source_partition else F.lit(0)
     named = records.withColumns({"source_id": F.col(source_id).cast("long"), "source_partition": part.cast("int")})
     source = ["topic", "source_id", "source_partition"]
     stored = read_stored(spark, path, SOURCE)
-    fresh = named.dropDuplicates(source).join(stored.select(*source), source, "left_anti")
+    held = stored
+    if changing:
+        # As text, so that a missing time equals itself.
+        time = F.coalesce(F.unix_micros(F.col("timestamp").cast("timestamp")).cast("string"), F.lit(""))
+        named, held, source = named.withColumn("_time", time), stored.withColumn("_time", time), [*source, "_time"]
+    fresh = named.dropDuplicates(source).join(held.select(*source), source, "left_anti")
     taken = stored.select(*POSITION)
     if log is not None:
         taken = taken.unionByName(log.select(*POSITION))
