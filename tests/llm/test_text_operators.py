@@ -88,6 +88,17 @@ def test_personal_data_added_kinds_and_long_texts(spark):
     assert empty.count() == 0
 
 
+def test_context_counts_for_each_number_of_a_list(spark):
+    """Test card numbers in lists, longer than one run of matches too; the words may come before or after."""
+    a, b = "378282246310005", "371449635398431"
+    texts = {
+        f"Amex: {a}, {b}": 2, f"{a}, {b} and {a} (amex)": 3, "My card\n" + f"{a}\n{b}\n" * 700: 1400,
+        f"{a}; {b}": 0, f"amex {a}; order {b}": 1,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: len(r["spans"]) for r in pii.find_spans(df).collect()} == texts
+
+
 def test_masking(spark):
     df = spark.createDataFrame([(1, "é a@b.cc or +1 988 555 2485!"), (2, None), (3, "clean")], "doc_id bigint, text string")
     masked = {r["doc_id"]: r["text"] for r in pii.mask(pii.find_spans(df)).collect()}

@@ -1,7 +1,8 @@
 """Find and mask personal data with built-in functions only.
 
 Regular expressions propose spans, validators (Luhn, mod-97, number ranges)
-confirm them, and context words close to a span raise its score.
+confirm them, and context words close to a span raise its score.  In a list,
+such as card numbers between commas, the words around it count for each member.
 
 Kinds that are always kept once confirmed: ``email``, ``ip``, ``card`` (16 to
 19 digits that pass Luhn) and ``phone``.  Two more are added: ``iban``
@@ -43,6 +44,8 @@ _CONTEXT = {
 }
 _SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "short_card": 0.4}
 _CONTEXT_GAIN = 0.2
+# What stands between the members of a list: separators and perhaps a joining word.
+_JOINT = r"(?i)^[^\p{L}\p{N}]{0,20}(?:and|or|und|oder|et|ou|y|o|e)?[^\p{L}\p{N}]{0,20}$"
 # Matches that are located, or masked, at a time.
 RUN = 500
 _SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,score:double>"
@@ -77,26 +80,48 @@ def _confirmed(kind: str, value: Column) -> Column:
     return (digits.between(16, 19) if kind == "card" else digits.between(13, 15)) & F.call_function("luhn_check", _compact(value))
 
 
+def _edges(gaps: Column, edge: Callable[[Column], Column]) -> Column:
+    """The ``edge`` of each text between matches; one that only joins a list has that of the text before it."""
+
+    def add_gap(out: Column, gap: Column) -> Column:
+        return F.array_append(out, F.when(gap.rlike(_JOINT), F.element_at(out, -1)).otherwise(edge(gap)))
+
+    def add_run(runs: Column, first: Column) -> Column:
+        last = F.element_at(F.element_at(runs, -1), -1)
+        return F.array_append(runs, F.aggregate(F.slice(gaps, first + 1, F.lit(RUN)), F.array(last), add_gap))
+
+    firsts = F.sequence(F.lit(0), F.size(gaps) - 1, F.lit(RUN))
+    # Every run begins with the last edge of the run before.
+    return F.aggregate(firsts, F.array(F.array(F.lit(""))), add_run, lambda runs: F.flatten(F.transform(F.slice(runs, 2, F.size(runs)), lambda r: F.slice(r, 2, RUN))))
+
+
+def _near(gaps: Column) -> Column:
+    """For each match the 40 characters before it and those after it, or around the list that it stands in."""
+    before = _edges(gaps, lambda gap: F.right(gap, F.lit(40)))
+    # The array of one makes the turned texts a variable, so that they are turned once.
+    after = F.get(F.transform(F.array(F.reverse(gaps)), lambda turned: F.reverse(_edges(turned, lambda gap: F.left(gap, F.lit(40))))), F.lit(0))
+    return F.zip_with(F.slice(before, 1, F.size(gaps) - 1), F.slice(after, 2, F.size(gaps)), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
 def _located(found: Column, gaps: Column) -> Column:
     """Each match with its place, from the texts between matches: struct<start, end, value, near>.
 
     Places are summed up within runs of ``RUN`` matches, then over the runs,
     so that the work stays in proportion to very many matches in one text.
     """
-    places = "array<struct<start:bigint,end:bigint,value:string,near:string>>"
+    places = "array<struct<start:bigint,end:bigint,value:string>>"
 
     def begin(items: str) -> Column:
         return F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(items).alias("out"))
 
     def placed(x: Column, first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), last.alias("end"), x["value"].alias("value"), x["near"].alias("near"))
+        return F.struct(first.alias("start"), last.alias("end"), x["value"].alias("value"))
 
     def add_match(state: Column, i: Column) -> Column:
         value, gap = F.get(found, i), F.get(gaps, i)
         first = state["at"] + F.length(gap)
         last = first + F.length(value)
-        near = F.concat(F.right(gap, F.lit(40)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(40)))
-        item = F.struct(first.alias("start"), last.alias("end"), value.alias("value"), near.alias("near"))
+        item = F.struct(first.alias("start"), last.alias("end"), value.alias("value"))
         return F.struct(last.alias("at"), F.array_append(state["out"], item).alias("out"))
 
     def run(first: Column) -> Column:
@@ -107,7 +132,8 @@ def _located(found: Column, gaps: Column) -> Column:
         return F.struct((state["at"] + part["at"]).alias("at"), F.array_append(state["out"], moved).alias("out"))
 
     runs = F.transform(F.sequence(F.lit(0), F.size(found) - 1, F.lit(RUN)), run)
-    return F.when(F.size(found) > 0, F.flatten(F.aggregate(runs, begin(f"array<{places}>"), add_run, lambda s: s["out"])))
+    all_placed = F.flatten(F.aggregate(runs, begin(f"array<{places}>"), add_run, lambda s: s["out"]))
+    return F.when(F.size(found) > 0, F.zip_with(all_placed, _near(gaps), lambda x, near: x.withField("near", near)))
 
 
 def _spans(kind: str, located: Column) -> Column:
