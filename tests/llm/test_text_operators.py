@@ -99,6 +99,17 @@ def test_context_counts_for_each_number_of_a_list(spark):
     assert {r["text"]: len(r["spans"]) for r in pii.find_spans(df).collect()} == texts
 
 
+def test_ibans_with_groups_of_letters(spark):
+    """Published examples of account numbers, with and without spaces, next to words in capitals."""
+    ibans = [
+        "MU17 BOMM 0101 1010 3030 0200 000M UR", "MU17BOMM0101101030300200000MUR", "SC18 SSCB 1101 0000 0000 0000 1497 USD",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32",
+    ]
+    df = spark.createDataFrame([(i, f"PAY {v} EUR 12") for i, v in enumerate(ibans)], "n int, text string")
+    found = {r["n"]: [s["value"] for s in r["spans"] if s["kind"] == "iban"] for r in pii.find_spans(df).collect()}
+    assert found == {i: [v] for i, v in enumerate(ibans)}
+
+
 def test_masking(spark):
     df = spark.createDataFrame([(1, "é a@b.cc or +1 988 555 2485!"), (2, None), (3, "clean")], "doc_id bigint, text string")
     masked = {r["doc_id"]: r["text"] for r in pii.mask(pii.find_spans(df)).collect()}

@@ -21,6 +21,29 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "short_card")
 MIN_SCORE = 0.6
 
+# Characters of an IBAN by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Codes of known countries with as many characters as theirs have; others up to the last group with a digit."""
+    def body(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return rf"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (rf" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}{body(length)}" for length, codes in _IBAN_LENGTHS.items()]
+    other = (
+        rf"(?!{'|'.join(_IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}} ?[A-Z0-9]{{4}}"
+        r"(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?"
+    )
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # The look-behinds start a match only where a run of its first characters starts, so that long runs
 # are read once; possessive quantifiers (++) never give back what they read.  Runs of digits too short for
 # any card are not even proposed.
@@ -29,8 +52,7 @@ _PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{4}){1,6}"
-    r"(?: ?(?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": _iban_pattern(),
 }
 # A text without these characters has no match.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
