@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.envelope import read_table
-from tributary.llm import bpe, chat, decontaminate, language, neighbours, ngrams, pii, quality, simhash, urls
+from tributary.llm import alignment, bpe, chat, decontaminate, language, neighbours, ngrams, phrases, pii, quality, simhash, tokencounts, urls
 
 
 def remainder(key: str, parts: int) -> Column:
@@ -45,9 +45,9 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vocabulary_path() -> str:
-    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, the word-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +89,20 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     scored = ngrams.score_texts(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together far more often than chance would have it."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which ones exceed a context of 1,024 tokens."""
+    counted = tokencounts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens of two tokenizers correspond, and how common their links are."""
+    paths = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    return alignment.align(read_table(spark, data_dir, "documents"), *paths)
