@@ -108,6 +108,13 @@ def skip_processed(records: DataFrame, positions: DataFrame) -> DataFrame:
     return records.join(done, POSITION, "left_anti")
 
 
+def group_starts(assignments: DataFrame, commits: DataFrame) -> DataFrame:
+    """Where each group goes on in its partitions: its newest commit, or 0 where it has none."""
+    owned = assignments.select("group_id", "topic", "partition").distinct()
+    joined = _on_partition(owned, newest_commits(commits), "left", ["group_id"])
+    return joined.select("group_id", "topic", "partition", F.coalesce("committed", F.lit(0)).cast("long").alias("start"))
+
+
 def resume_after_restart(
     assignments: DataFrame, positions: DataFrame, commits: DataFrame, log_positions: DataFrame
 ) -> DataFrame:
