@@ -39,7 +39,7 @@ from tributary.llm.wordblocks import pack, per_block, unpack
 # Both tokenizers start a new token at a blank between two words and treat "blank, word" alike in any text.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 # UTF-8 bytes of text in a block (one document more at most).
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 # Pairs that a bucket may hold at most.
 BUCKET_PAIRS = 1 << 25
 # Lists or vectors brought together in one step of a tree.
@@ -71,19 +71,44 @@ class Tokenizers:
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces
         ]
-
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each word with a blank before it; none for words that either tokenizer alters."""
-        first, second = [], []
-        for at in range(0, len(words), 10_000):
-            part = words[at : at + 10_000]
-            ours = [e.ids for e in self.first.encode_batch_fast([" " + w for w in part], add_special_tokens=False)]
-            for word, a, b in zip(part, ours, self.second.encode(part, num_threads=1), strict=True):
-                raw = b" " + word.encode()
-                same = b"".join(map(self.first_bytes.__getitem__, a)) == raw == b"".join(map(self.second_bytes.__getitem__, b))
-                first.append(a if same else [])
-                second.append(b if same else [])
-        return first, second
+        self.lengths = tuple(np.fromiter(map(len, t), np.int64, len(t)) for t in (self.first_bytes, self.second_bytes))
+
+    def _ids(self, text: str) -> tuple[list[int], list[int]] | None:
+        """The ids of a text with a blank before it; None if either tokenizer alters it."""
+        first, second = self.first.encode(" " + text, add_special_tokens=False).ids, self.second.encode(text)
+        raw = b" " + text.encode()
+        same = b"".join(map(self.first_bytes.__getitem__, first)) == raw == b"".join(map(self.second_bytes.__getitem__, second))
+        return (first, second) if same else None
+
+    def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For either tokenizer the ids of all words, each with a blank before it, and how many each word has.
+
+        Words that one of them alters have none.  Many words are encoded as one text.
+        """
+        parts: list[list[np.ndarray]] = [[], [], [], []]
+
+        def add(part: list[str]) -> None:
+            ids = self._ids(" ".join(part)) if len(part) > 1 and all(w and not w[0].isspace() and not w[-1].isspace() for w in part) else None
+            if ids is None and len(part) > 1:
+                add(part[: len(part) // 2])
+                add(part[len(part) // 2 :])
+                return
+            ids = ids or self._ids(part[0]) or ([], [])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            for side in (0, 1):
+                tokens = np.array(ids[side], np.uint32)
+                before = np.searchsorted(np.cumsum(self.lengths[side][tokens]), word_ends, "right")
+                parts[side] += [tokens]
+                parts[side + 2] += [np.diff(before, prepend=0)]
+
+        for at in range(0, len(words), 4096):
+            add(words[at : at + 4096])
+        return [(np.concatenate(parts[side] or [np.empty(0, np.uint32)]), np.concatenate(parts[side + 2] or [np.empty(0, np.int64)])) for side in (0, 1)]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
 class Words:
@@ -118,20 +143,22 @@ class Words:
         np.add.at(out, self.word, self.weight * (values if isinstance(values, int) else values[self.pair]))
         return out
 
-    def texts(self) -> list[bytes]:
-        """Each word's groups as text: ids of both sides, each group closed by a semicolon."""
-        parts, places = [], []
-        for side, other in ((0, 1), (1, 0)):
+    def texts(self, labels: list[bytes], n_ids: tuple[int, int]) -> list[bytes]:
+        """Each word's groups as text: ids of both sides, each group closed by a semicolon (see ``_labels``)."""
+        codes = np.empty(sum(map(len, self.ids)), np.int64)
+        for side, other, offset in ((0, 1, 0), (1, 0, 2 * n_ids[0])):
             group = self.groups[side]
             last = np.append(group[1:] != group[:-1], True)[: len(group)]
-            marks = np.where(last, b"|" if side == 0 else b";", b",").tolist()
-            parts += [b"%d%s" % x for x in zip(self.ids[side].tolist(), marks, strict=True)]
             # Before a token stand those before it on its side and the other side's of earlier groups (or of its own).
-            places.append(np.arange(len(group)) + np.searchsorted(self.groups[other], group, "left" if side == 0 else "right"))
-        order = np.argsort(np.concatenate(places))
-        ordered = list(map(parts.__getitem__, order.tolist()))
+            place = np.arange(len(group)) + np.searchsorted(self.groups[other], group, "left" if side == 0 else "right")
+            codes[place] = offset + self.ids[side] + np.where(last, n_ids[side], 0)
         ends = np.cumsum(self.sizes[0] + self.sizes[1]).tolist()
-        return [b"".join(ordered[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+        return [b"".join(map(labels.__getitem__, codes[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)]
+
+
+def _labels(n_ids: tuple[int, int]) -> list[bytes]:
+    """Ids as text, followed by what stands behind them inside and at the end of a group's side."""
+    return [b"%d%s" % (i, mark) for side, end in ((0, b"|"), (1, b";")) for mark in (b",", end) for i in range(n_ids[side])]
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,28 +185,26 @@ _WORDS = ["first", "first_sizes", "second", "second_sizes"]
 
 
 def _block_maker(first: str, second: bytes, n_buckets: int, schema: pa.Schema):
-    def block(number: int, ids: pa.Array, texts: list[list[int]], words: list[str], tools: Tokenizers) -> pa.RecordBatch:
-        tokens = tools.encode(words)
-        sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in tokens]
-        flat = [np.fromiter((i for t in side for i in t), np.uint32, int(n.sum())) for side, n in zip(tokens, sizes, strict=True)]
-        lengths = tuple(np.fromiter(map(len, t), np.int64, len(t)) for t in (tools.first_bytes, tools.second_bytes))
-        aligned = Words(flat[0], sizes[0], flat[1], sizes[1], lengths)
+    def block(number: int, ids: pa.Array, texts: list[np.ndarray], words: list[str], tools: Tokenizers, labels: list[bytes]) -> pa.RecordBatch:
+        flat, sizes = zip(*tools.encode(words), strict=True)
+        n_ids = len(tools.first_bytes), len(tools.second_bytes)
+        aligned = Words(flat[0], sizes[0], flat[1], sizes[1], tools.lengths)
         altered = sizes[0] == 0
-        kept = [[] if altered[t].any() else t for t in texts]
+        kept = [t[:0] if altered[t].any() else t for t in texts]
         n_words = np.fromiter(map(len, kept), np.int64, len(kept))
-        positions = np.fromiter((w for t in kept for w in t), np.int64, int(n_words.sum()))
+        positions = np.concatenate(kept).astype(np.int64)
         facts = [_sums(x[positions], n_words) for x in (sizes[0], sizes[1], aligned.n_groups, aligned.per_word())]
-        names = aligned.texts()
-        groups = [sha256(b"".join(map(names.__getitem__, t))[:-1]).hexdigest() if t else "" for t in kept]
+        names = aligned.texts(labels, n_ids)
+        groups = [sha256(b"".join(map(names.__getitem__, t.tolist()))[:-1]).hexdigest() if len(t) else "" for t in kept]
         # Documents per pair: distinct words of each document first, then the distinct pairs of those.
-        in_docs = np.unique(np.repeat(np.arange(len(kept)), n_words) * len(words) + positions)
+        in_docs = _distinct(np.repeat(np.arange(len(kept)), n_words) * len(words) + positions)
         document, word = in_docs // max(1, len(words)), in_docs % max(1, len(words))
         order = np.argsort(aligned.word, kind="stable")
         links = np.bincount(aligned.word, minlength=len(words))
         begin = np.cumsum(links) - links
         each = links[word]
         at = order[np.arange(each.sum()) + np.repeat(begin[word] - (np.cumsum(each) - each), each)]
-        held = np.unique(np.repeat(document, each) * max(1, len(aligned.pairs)) + aligned.pair[at]) % max(1, len(aligned.pairs))
+        held = _distinct(np.repeat(document, each) * max(1, len(aligned.pairs)) + aligned.pair[at]) % max(1, len(aligned.pairs))
         counts = np.bincount(held, minlength=len(aligned.pairs)).astype(np.uint32)
         order, buckets, starts = _in_buckets(aligned.pairs, n_buckets)
         lists = [
@@ -191,7 +216,8 @@ def _block_maker(first: str, second: bytes, n_buckets: int, schema: pa.Schema):
         return pa.RecordBatch.from_arrays(columns + [pa.array([x], schema.field(i + 2).type) for i, x in enumerate(row)], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tools, number = Tokenizers(first, second), count(TaskContext.get().partitionId() << 32)
+        tools = Tokenizers(first, second)
+        labels, number = _labels((len(tools.first_bytes), len(tools.second_bytes))), count(TaskContext.get().partitionId() << 32)
         ids, texts, volume = [], [], 0
         index: dict[str, int] = defaultdict(count().__next__)
         for batch in batches:
@@ -199,15 +225,15 @@ def _block_maker(first: str, second: bytes, n_buckets: int, schema: pa.Schema):
             for i, value in enumerate(batch.column(1)):
                 raw = value.as_py() or b""
                 body = raw.decode("utf-8", "replace")
-                texts.append(np.fromiter(map(index.__getitem__, WORD_GAP.split(body)), np.uint32).tolist() if body else [])
+                texts.append(np.fromiter(map(index.__getitem__, WORD_GAP.split(body)), np.uint32) if body else np.empty(0, np.uint32))
                 volume += len(raw)
                 if volume >= BLOCK_BYTES:
                     ids.append(batch.column(0).slice(start, i + 1 - start))
-                    yield block(next(number), pa.concat_arrays(ids), texts, list(index), tools)
+                    yield block(next(number), pa.concat_arrays(ids), texts, list(index), tools, labels)
                     start, ids, texts, volume, index = i + 1, [], [], 0, defaultdict(count().__next__)
             ids.append(batch.column(0).slice(start))
         if texts:
-            yield block(next(number), pa.concat_arrays(ids), texts, list(index), tools)
+            yield block(next(number), pa.concat_arrays(ids), texts, list(index), tools, labels)
 
     return run
 
@@ -299,7 +325,7 @@ def align(df: DataFrame, first: str, second: str, text: str = "text", doc_id: st
     with open(second, "rb") as file:
         second_file = file.read()
     tools = Tokenizers(first_file, second_file)
-    lengths = tuple(np.fromiter(map(len, t), np.int64, len(t)) for t in (tools.first_bytes, tools.second_bytes))
+    lengths = tools.lengths
     n_buckets = -(-len(tools.first_bytes) * len(tools.second_bytes) // BUCKET_PAIRS)
 
     from pyspark.sql import types as T
