@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tributary.llm.wordblocks import bucket_order, bucket_rows, pack, per_block, split_blocks, unpack, unpack_words
+from tributary.llm.wordblocks import BLOCK_BYTES, bucket_order, bucket_rows, pack, per_block, split_blocks, unpack, unpack_words
 
 # Words whose ids are written out at a time, so that a block never expands as a whole.
 CHUNK_WORDS = 500_000
@@ -53,15 +54,19 @@ def _encode_words(vocabulary: str):
     return run
 
 
-def _joined_pieces(ids: pa.Array, pieces: list[str | None]) -> pa.Array:
+def _piece_table(pieces: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each id and whether there is one."""
+    return np.array([p or "" for p in pieces], dtype=object), np.array([p is not None for p in pieces], bool)
+
+
+def _joined_pieces(ids: pa.Array, pieces: tuple[np.ndarray, np.ndarray]) -> pa.Array:
     """The text of each row's ids: their pieces joined by spaces, unknown ids left out."""
-    table = np.array([p or "" for p in pieces], dtype=object)
-    known = np.array([p is not None for p in pieces], bool)
+    table, known = pieces
     texts = []
     for value in ids:
         if value.is_valid:
             numbers = np.frombuffer(value.as_buffer(), "<u4")
-            numbers = numbers[numbers < len(pieces)]
+            numbers = numbers[numbers < len(table)]
             texts.append(" ".join(table[numbers[known[numbers]]]))
         else:
             texts.append(None)
@@ -96,27 +101,36 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first = last
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id", decoded: bool = False) -> DataFrame:
+def encode(
+    df: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "doc_id", decoded: bool = False, decoded_digest: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Encode every whole text: the id column, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit numbers).
 
     ``vocabulary`` is the path of a tokenizer file (JSON) that the driver can
     read; no special tokens are added, nothing is truncated or padded.  A null
     text is an empty one and has no ids.  Repeated rows each come back.
-    ``decoded`` adds what ``decode`` gives, made in the same tasks.
+    ``decoded`` adds what ``decode`` gives, made in the same tasks, and
+    ``decoded_digest`` only its SHA-256, as ``decoded_sha256``.
+    ``block_bytes`` of text are held by a task at a time.
     """
-    blocks = split_blocks(df, doc_id, text)
+    blocks = split_blocks(df, doc_id, text, block_bytes=block_bytes)
     n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = bucket_rows(blocks).select("block", "bucket", "words").repartition(n_buckets, "bucket")
     answers = words.mapInArrow(_encode_words(_read(vocabulary)), "block bigint, bucket int, lengths binary, tokens binary")
     joined = blocks.join(per_block(answers, ["lengths", "tokens"], "answers"), "block", "left")
     id_type = df.schema[doc_id].dataType.simpleString()
-    pieces = pieces_of(vocabulary) if decoded else []
+    pieces = _piece_table(pieces_of(vocabulary) if decoded or decoded_digest else [])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for placed in _place_ids(batches):
+            if decoded_digest:
+                # A text at a time: texts are several times as long as their ids.
+                texts = (_joined_pieces(placed.column(2).slice(i, 1), pieces)[0] for i in range(placed.num_rows))
+                placed = placed.append_column("decoded_sha256", pa.array([sha256(t.as_buffer()).hexdigest() for t in texts], pa.string()))
             yield placed.append_column("decoded", _joined_pieces(placed.column(2), pieces)) if decoded else placed
 
-    schema = f"id {id_type}, n_tokens bigint, ids binary" + ", decoded string" * decoded
+    schema = f"id {id_type}, n_tokens bigint, ids binary" + ", decoded_sha256 string" * decoded_digest + ", decoded string" * decoded
     placed = joined.select("ids", "sizes", "positions", "buckets", "answers").mapInArrow(place, schema)
     return placed.withColumnRenamed("id", doc_id)
 
@@ -138,7 +152,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     whose size the file fixes.  Unknown ids are left out; null ids give null.
     For vocabularies without a decoder of their own, whose words end in a mark.
     """
-    pieces = pieces_of(vocabulary)
+    pieces = _piece_table(pieces_of(vocabulary))
     kept = [c for c in df.columns if c != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

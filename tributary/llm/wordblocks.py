@@ -55,7 +55,9 @@ def bucket_order(buckets: bytes) -> np.ndarray:
     return np.argsort(unpack(buckets), kind="stable")
 
 
-def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, marked: Column | None = None) -> DataFrame:
+def split_blocks(
+    df: DataFrame, doc_id: str, text: str, lower: bool = False, marked: Column | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Split texts at ASCII white space and write them as blocks of documents.
 
     One row per block: ``block``; per document ``ids``, ``sizes`` (words) and
@@ -63,7 +65,7 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
     packed ``buckets`` of the dictionary's words; ``words``, the packed distinct
     words of each bucket, and ``counts``, how often each stands in
     marked documents (packed).  ``lower`` lower-cases A-Z first.  A null text
-    has no words.
+    has no words.  Smaller blocks take less memory and more room on disk.
     """
     spark = df.sparkSession
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -114,7 +116,7 @@ def split_blocks(df: DataFrame, doc_id: str, text: str, lower: bool = False, mar
                 sizes.append(len(words))
                 marks.append(mark)
                 volume += len(raw)
-                if volume >= BLOCK_BYTES:
+                if volume >= block_bytes:
                     ids.append(batch.column(0).slice(start, i + 1 - start))
                     yield block()
                     start, ids, sizes, marks, volume, positions = i + 1, [], [], [], 0, []
