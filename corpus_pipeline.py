@@ -15,6 +15,10 @@ from tributary.llm import bpe, decontaminate, jobs, language, pii, simhash
 from tributary.llm.common import shared_table
 
 
+# Text that a task of the last stage holds at a time; the workers of the earlier stages still take memory then.
+TOKEN_BLOCK_BYTES = 8_000_000
+
+
 def _set_apart(docs: DataFrame) -> DataFrame:
     """The documents with a mark before every column name, so that no operator's output meets a column of theirs."""
     return docs.toDF(*[f"\0{c}" for c in docs.columns])
@@ -54,8 +58,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the text they decode to."""
-    encoded = bpe.encode(docs, jobs.vocabulary_path(), decoded=True)
-    return encoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return bpe.encode(docs, jobs.vocabulary_path(), decoded_digest=True, block_bytes=TOKEN_BLOCK_BYTES)
 
 
 STAGES = [
