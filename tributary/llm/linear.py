@@ -75,7 +75,8 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, rounds: int = 300, penal
     """A linear support vector machine (squared hinge loss, accelerated gradient descent, classes weighted alike)."""
     y = np.where(positive, 1.0, -1.0)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-4
-    x = np.c_[(features - centre) / scale, np.ones(len(y))].astype(np.float32)
+    # All in one type: mixed ones would convert the whole matrix in every round.
+    x = np.c_[(features - centre) / scale, np.ones(len(y))].astype(np.float64)
     each = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
     w = ahead = np.zeros(x.shape[1])
     # The largest curvature of the loss, by power iteration, gives the step.
