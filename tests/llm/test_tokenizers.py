@@ -104,6 +104,14 @@ def plain_alignment(texts: list[str | None], first, second, first_bytes, second_
     return out
 
 
+def test_texts_that_are_altered_come_first(spark):
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    df = spark.createDataFrame([(1, "▁"), (2, "a▁b"), (3, "unbelievable x")], "doc_id int, text string").coalesce(1)
+    found = {r["doc_id"]: r for r in alignment.align(df, *paths).collect()}
+    assert found[1]["n_links"] == found[2]["n_links"] == 0
+    assert found[3]["n_groups"] > 1 and found[3]["n_best"] == found[3]["count_sum"] == found[3]["n_links"] > 1
+
+
 @pytest.mark.parametrize("fan", [64, 2])
 def test_alignment_matches_whole_texts(spark, monkeypatch, fan):
     monkeypatch.setattr(alignment, "FAN", fan)

@@ -119,23 +119,29 @@ class Words:
         self.ids, self.sizes = (first, second), (first_sizes, second_sizes)
         ends = [np.cumsum(lengths[side][self.ids[side]], dtype=np.int64) for side in (0, 1)]
         shared = np.intersect1d(*ends, assume_unique=True)
-        self.groups = [np.searchsorted(shared, e) for e in ends]
-        words = np.repeat(np.arange(len(first_sizes)), first_sizes)
-        self.n_groups = np.bincount(words[np.isin(ends[0], shared, assume_unique=True)], minlength=len(first_sizes))
+        self.groups = [np.searchsorted(shared, e).astype(np.int32) for e in ends]
+        # The word that a group lies in is the first one to end there or later.
+        word_ends = np.append(0, ends[0])[np.cumsum(first_sizes)]
+        word_of_group = np.searchsorted(word_ends, shared).astype(np.int32)
+        del ends
+        self.n_groups = np.bincount(word_of_group, minlength=len(first_sizes))
         # Repeated ids of a group count once here, with their number as weight.
         distinct = []
         for side in (0, 1):
             keys, weights = np.unique(self.groups[side].astype(np.uint64) << np.uint64(32) | self.ids[side], return_counts=True)
-            distinct.append((keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF), weights))
-        (group, a, weight), (others, b, other_weight) = distinct
-        start, end = np.searchsorted(others, group), np.searchsorted(others, group, "right")
-        partner = np.arange((end - start).sum()) + np.repeat(start - (np.cumsum(end - start) - (end - start)), end - start)
-        which = np.repeat(np.arange(len(group)), end - start)
-        word_of_group = np.zeros(len(shared), np.int64)
-        word_of_group[self.groups[0]] = words
-        self.word = word_of_group[group[which].astype(np.int64)]
-        self.weight = weight[which] * other_weight[partner]
-        self.pairs, self.pair = np.unique(a[which] << np.uint64(32) | b[partner], return_inverse=True)
+            distinct += [(keys >> np.uint64(32)).astype(np.int32), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), weights.astype(np.int32)]
+            del keys, weights
+        group, a, weight, others, b, other_weight = distinct
+        start = np.searchsorted(others, group).astype(np.int32)
+        each = np.searchsorted(others, group, "right").astype(np.int32) - start
+        which = np.repeat(np.arange(len(group), dtype=np.int32), each)
+        partner = np.arange(len(which)) + (start - (np.cumsum(each) - each))[which]
+        self.word = word_of_group[group[which]]
+        self.weight = weight[which].astype(np.int64) * other_weight[partner]
+        pairs = a[which].astype(np.uint64) << np.uint64(32) | b[partner]
+        del distinct, group, a, weight, others, b, other_weight, start, each, which, partner
+        self.pairs, pair = np.unique(pairs, return_inverse=True)
+        self.pair = pair.astype(np.int32)
 
     def per_word(self, values: np.ndarray | int = 1) -> np.ndarray:
         """The sum of ``values`` (one per distinct pair) over the links of each word."""
