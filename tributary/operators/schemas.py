@@ -8,6 +8,8 @@ with higher-order array functions, so no row is exploded or self-joined.
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,3 +151,32 @@ def tag_records(records: DataFrame, catalog: DataFrame, record_name: str = "reco
     )
     joined = records.join(latest, records[record_name] == latest["_subject"], "left")
     return joined.drop("_subject")
+
+
+class SchemaRefused(ValueError):
+    """A new version that drops or changes fields of the one before."""
+
+
+def register(catalog: DataFrame, subject: str, schema_type: str, record_name: str, definition: str) -> tuple[int, DataFrame]:
+    """Find or add a schema: its id and the catalog rows to add (none if the subject's newest version equals it).
+
+    A changed schema gets the next version and the next free id.  It may only
+    add fields; otherwise it is refused.  Only the subject's newest row is
+    brought to the driver.
+    """
+    def content(text: str):
+        return text if schema_type == "PROTOBUF" else json.loads(text)
+
+    newest = catalog.where(F.col("subject") == subject).orderBy(F.desc("version")).first()
+    if newest is not None:
+        if newest["schema_type"] == schema_type and content(newest["definition"]) == content(definition):
+            return newest["schema_id"], catalog.limit(0)
+        fields = {p: (t, n) for p, t, n in schema_text.schema_fields(schema_type, definition, record_name)}
+        for path, kind, number in schema_text.schema_fields(newest["schema_type"], newest["definition"], newest["record_name"]):
+            if fields.get(path) != (kind, number):
+                raise SchemaRefused(f"{subject}: field {path!r} is {'changed' if path in fields else 'gone'}")
+    schema_id = (catalog.agg(F.max("schema_id")).first()[0] or 0) + 1
+    version = newest["version"] + 1 if newest is not None else 1
+    row = (schema_id, subject, version, schema_type, record_name, definition)
+    added = catalog.sparkSession.createDataFrame([row], "schema_id int, subject string, version int, schema_type string, record_name string, definition string")
+    return schema_id, added.withColumn("registered_ts", F.current_timestamp()).select(*catalog.columns)

@@ -9,12 +9,18 @@ quarantined ones without a second pass over the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tributary.functions import avro, protobuf
+from tributary.functions import avro, avro_schema, protobuf, schema_text
 from tributary.functions.frame import unframe
 
 BAD_PAYLOAD = "bad_payload"
@@ -98,6 +104,45 @@ def decode_avro_by_type(
     )
 
 
+def decode_registered(df: DataFrame, catalog: DataFrame, value: str = "value") -> DataFrame:
+    """Decode every framed value by the schema that its id names, whatever types the catalog holds.
+
+    Adds the columns of :func:`tributary.functions.frame.unframe` and
+    ``document``, a variant object with the definition's fields (for JSON the
+    payload's members).  ``error`` is ``bad_payload`` where a payload isn't
+    complete under its definition.  The catalog, a small table, comes to the
+    driver, as the decoder's columns follow from it.
+    """
+    decoders: dict[int, tuple[T.DataType, Callable[[pa.Array], pa.Array]]] = {}
+    for row in catalog.where("schema_type in ('PROTOBUF', 'AVRO')").select("schema_id", "schema_type", "definition").collect():
+        if row["schema_type"] == "PROTOBUF":
+            layout = schema_text.proto_message(row["definition"], next(iter(schema_text.proto_messages(row["definition"]))))
+            decoders[row["schema_id"]] = layout.spark_type(), partial(protobuf.decode_column, msg=layout)
+        else:
+            decoders[row["schema_id"]] = avro_schema.spark_type(json.loads(row["definition"])), partial(avro_schema.decode_column, definition=row["definition"])
+    u = unframe(df, catalog, value)
+    ok = F.col("error").isNull()
+    text = F.when(ok & (F.col("schema_type") == "JSON"), F.col("payload").cast("string"))
+    document = json_object(F.when(F.is_valid_utf8(text), text))
+    if decoders:
+        types = T.StructType([T.StructField(f"id{number}", kind) for number, (kind, _) in decoders.items()])
+
+        @F.arrow_udf(types)
+        def decode(ids: pa.Array, payloads: pa.Array) -> pa.Array:
+            columns = []
+            for number, (_, run) in decoders.items():
+                at = pc.indices_nonzero(pc.fill_null(pc.equal(ids, number), False))
+                places = np.full(len(ids), -1)
+                places[at.to_numpy()] = np.arange(len(at))
+                columns.append(run(payloads.take(at)).take(pa.array(places, mask=places < 0)))
+            return pa.StructArray.from_arrays(columns, names=types.names)
+
+        u = u.withColumn("_decoded", decode.asNondeterministic()("schema_id", F.when(ok, F.col("payload"))))
+        document = F.coalesce(document, *[F.to_variant_object(F.col("_decoded")[name]) for name in types.names])
+    u = u.withColumn("document", document).drop("_decoded")
+    return u.withColumn("error", F.when(ok & F.col("document").isNull(), F.lit(BAD_PAYLOAD)).otherwise(F.col("error")))
+
+
 def short_name(record_name: str) -> str:
     return record_name.rsplit(".", 1)[-1].lower()
 

@@ -101,10 +101,11 @@ def produce_person_records(spark: SparkSession, data_dir: str, target: str | Non
 def json_number(x: Column) -> Column:
     """A float as a JSON number: whole values without a fraction, NaN (and infinities) as null."""
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    whole = x == F.floor(x)
+    # Beyond 1e38 a decimal can't hold the value.
+    whole = finite & (F.abs(x) < F.lit(1e38)) & (x == F.rint(x))
     return (
         F.when(x.isNull() | ~finite, F.lit("null"))
-        .when(whole & (F.abs(x) < F.lit(1e15)), F.floor(x).cast("bigint").cast("string"))
+        .when(whole, F.when(whole, x).cast("double").cast("decimal(38, 0)").cast("string"))
         .otherwise(x.cast("string"))
     )
 
@@ -121,7 +122,7 @@ def produce_json_people(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = ordering.row_number_in_scope(
         people,
         ["topic"],
-        [F.col("person_id"), F.col("updated_ts"), F.col("name")],
+        [F.col("person_id"), F.col("updated_ts"), F.col("name"), F.col("age")],
         ordering.number_bucket(F.col("person_id"), ordering.OFFSET_BUCKET),
         "n",
     )

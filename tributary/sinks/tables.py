@@ -85,13 +85,20 @@ def write_outcomes(df: DataFrame, path: str, key: Sequence[str], partition_by: S
     """Store good rows and failed ones (those with an ``error``) in one pass; return both as stored.
 
     They lie in folders of their own, ``status=kept`` and ``status=skipped``,
-    so failures are counted without decoding again.  Reruns add nothing.
+    so failures are counted without decoding again.  Reruns add nothing, but a
+    row that failed before and is good now is kept, and no longer counts as
+    failed.
     """
     rows = df.withColumn("status", F.when(F.col("error").isNull(), "kept").otherwise("skipped"))
-    write_table(rows, path, key, ["status", *partition_by])
-    stored = read_stored(df.sparkSession, path, rows.schema)
-    kept = stored.where(F.col("status") == "kept").select(*[c for c in df.columns if c != "error"])
-    return kept, stored.where(F.col("status") == "skipped").select(*df.columns)
+    fresh, stored = rows.dropDuplicates(list(key)), read_if_exists(df.sparkSession, path)
+    if stored is not None:
+        known = stored.groupBy(*key).agg(F.bool_or(F.col("status") == "kept").alias("_kept"))
+        fresh = fresh.join(known, list(key), "left").where(F.col("_kept").isNull() | (~F.col("_kept") & F.col("error").isNull()))
+    append(fresh.select(*rows.columns), path, ["status", *partition_by])
+    outcomes = read_stored(df.sparkSession, path, rows.schema)
+    kept = outcomes.where(F.col("status") == "kept")
+    skipped = outcomes.where(F.col("status") == "skipped").join(kept.select(*key), list(key), "left_anti")
+    return kept.select(*[c for c in df.columns if c != "error"]), skipped.select(*df.columns)
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[DataFrame | None, int]:
