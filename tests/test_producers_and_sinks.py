@@ -97,14 +97,27 @@ def test_produce_person_records(spark, data_dir):
 
 
 def test_produce_json_people(spark, data_dir):
-    people = sorted(plain.rows(data_dir, "people"), key=lambda r: (r["person_id"], r["updated_ts"], r["name"] or ""))
+    def place(r: dict) -> tuple:
+        name, age = r["name"], r["age"]
+        missing = age is None or math.isnan(age)
+        return r["person_id"], r["updated_ts"], name is not None, (name or "").encode(), (age is not None) + (age is not None and missing), 0 if missing else age
+
+    people = sorted(plain.rows(data_dir, "people"), key=place)
     out = sorted(produce.produce_json_people(spark, data_dir).collect(), key=lambda r: r.n)
     assert [r.n for r in out] == list(range(1, len(people) + 1))
-    for r in out:
-        doc = json.loads(bytes(r.value))
-        assert list(doc) == ["name", "age"]
+    for r, person in zip(out, people):
         assert r.key == f"key-{r.n}" and r.partition == zlib.crc32(r.key.encode()) % 4
-    assert Counter((json.loads(bytes(r.value))["name"]) for r in out) == Counter(p["name"] for p in people)
+        age = person["age"]
+        assert list(json.loads(bytes(r.value)).items()) == [("name", person["name"]), ("age", None if age is None or not math.isfinite(age) else pytest.approx(age, rel=1e-7))]
+
+
+def test_json_ages_and_the_order_of_like_rows(spark, tmp_path):
+    ages = [9.0, None, float("nan"), 2.5, 1.0, 1e16, -0.0, 3e38]
+    rows = [(1, "a", age, None) for age in ages]
+    spark.createDataFrame(rows, "person_id bigint, name string, age float, updated_ts timestamp").write.parquet(f"{tmp_path}/people.parquet")
+    out = sorted(produce.produce_json_people(spark, str(tmp_path)).collect(), key=lambda r: r.n)
+    texts = [bytes(r.value).decode().removeprefix('{"name":"a","age":').removesuffix("}") for r in out]
+    assert texts[:6] == ["null", "0", "1", "2.5", "9", "10000000272564224"] and float(texts[6]) == pytest.approx(3e38) and texts[7:] == ["null"]
 
 
 def test_produce_avro_and_mixed(spark, data_dir):

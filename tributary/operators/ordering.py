@@ -144,3 +144,24 @@ def late_events(
     return seen.where(F.col("seen_ts") > _plus_us(F.col(ts), delay_us)).withColumn(
         "lateness_us", F.unix_micros("seen_ts") - F.unix_micros(ts)
     )
+
+
+def delays_needed(records: DataFrame, in_use_us: int, shares: dict[str, int]) -> DataFrame:
+    """Per topic, how long a reorder delay must be so that at most a share of the records comes later.
+
+    ``shares`` maps column names to records per thousand that may be late (0:
+    none).  A record's lateness is how far it lies behind the newest one of
+    its partition up to its offset.  Records are counted by lateness first, so
+    what is ordered is the distinct values, most of them 0.
+    """
+    bucket = number_bucket(F.col("offset"), OFFSET_BUCKET)
+    seen = running_max_in_scope(records, ["topic", "partition"], [F.col("offset")], "timestamp", bucket, "_seen")
+    late = (F.unix_micros("_seen") - F.unix_micros("timestamp")).alias("late")
+    counts = seen.select("topic", late).groupBy("topic", "late").agg(F.count("*").alias("n"))
+    later = Window.partitionBy("topic").orderBy(F.desc("late")).rowsBetween(Window.unboundedPreceding, -1)
+    above = counts.withColumn("above", F.coalesce(F.sum("n").over(later), F.lit(0)))
+    totals = counts.groupBy("topic").agg(F.sum("n").alias("records"))
+    enough = {name: F.min(F.when(F.col("above") * 1000 <= F.col("records") * per_thousand, F.col("late"))) for name, per_thousand in shares.items()}
+    return above.join(totals, "topic").groupBy("topic", "records").agg(
+        F.coalesce(F.sum(F.when(F.col("late") > in_use_us, F.col("n"))), F.lit(0)).alias("late_in_use"), *[column.alias(name) for name, column in enough.items()]
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.envelope import POSITION
 from tributary.functions.ledger import parse_line
-from tributary.operators import ordering
+from tributary.operators import ordering, ranges
 
 # With no commit, a resume scan starts this far below the last processed offset.
 UNCOMMITTED_LOOKBACK = 20
@@ -104,8 +104,7 @@ def offsets_to_commit(gaps: DataFrame) -> DataFrame:
 
 def skip_processed(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records whose exact position is not in the ledger (holes below the last offset are kept)."""
-    done = positions.select(*POSITION).distinct()
-    return records.join(done, POSITION, "left_anti")
+    return ranges.not_in_bitmaps(records, ranges.offset_bitmaps(positions))
 
 
 def group_starts(assignments: DataFrame, commits: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tributary.plans import codec, documents, monitoring, ordering, produce, progress, routing, schemas, topics
+from tributary.plans import codec, documents, monitoring, ordering, produce, progress, registry, routing, schemas, topics
 
 JOBS = {
     # frames, codecs and schemas
@@ -62,15 +62,20 @@ JOBS = {
     "unrouted_messages": routing.unrouted_messages,
     "merge_streams": routing.merge_streams,
     "route_and_reorder": routing.route_and_reorder,
+    # schemas from the tables and the catalog
+    "publish_orders": registry.publish_orders,
+    "land_registered_records": registry.land_registered_records,
     # ordering
     "reorder_by_time": ordering.reorder_by_time,
     "late_events": ordering.late_events,
     "resequence": ordering.resequence,
     "pending_sequence": ordering.pending_sequence,
+    "reorder_delay_needed": ordering.reorder_delay_needed,
     "sequence_gap_report": ordering.sequence_gap_report,
     "resequence_past_lost": ordering.resequence_past_lost,
     # progress
     "read_ledger": progress.read_ledger,
+    "compact_ledger": progress.compact_ledger,
     "last_processed": progress.last_processed,
     "resume_positions": progress.resume_positions,
     "commit_gap": progress.commit_gap,

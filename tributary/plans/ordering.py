@@ -5,6 +5,7 @@
 * ``resequence``           release seq-data per producer in gapless sequence order
 * ``pending_sequence``     records still held and the number each producer waits for
 * ``resequence_past_lost`` the same without waiting for numbers that are lost for good
+* ``reorder_delay_needed`` how long the delay must be for few events to come too late
 * ``sequence_gap_report``  per producer: released, held, missing and duplicate numbers
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import ordering, sequencing
 from tributary.operators.routing import valid_events
-from tributary.plans.common import decoded_messages, decoded_sequence
+from tributary.plans.common import decoded_messages, decoded_sequence, topic_records
 from tributary.session import materialize, run_dir
 from tributary.sinks.tables import write_table
 
@@ -65,3 +66,20 @@ def resequence_past_lost(spark: SparkSession, data_dir: str, report: str | None
     released = materialize(sequencing.resequence_past_lost(records.drop("topic"), DELAY_US))
     write_table(sequencing.given_up(released), report or run_dir(spark, "tables", "given-up"), key=["scope", "first", "last"])
     return released.select("scope", "seq", "partition", "offset", "name", "is_late", "emit_seq", "skipped")
+
+
+def reorder_delay_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the delay after which at most 5 %, 1 %, 0.1 % or none of its records come too late."""
+    shares = {"delay_95_us": 50, "delay_99_us": 10, "delay_999_us": 1, "delay_all_us": 0}
+    return ordering.delays_needed(topic_records(spark, data_dir, None, ["timestamp"]), DELAY_US, shares).withColumnRenamed("late_in_use", "late_at_5s")
+
+
+REORDER_DELAY_NEEDED_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM log_records),
+late AS (SELECT topic, epoch_us(max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset")) - epoch_us(ts) AS late FROM p),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY topic) AS n, row_number() OVER (PARTITION BY topic ORDER BY late) AS place FROM late)
+SELECT topic, count(*) AS records, count(*) FILTER (late > 5000000) AS late_at_5s,
+       min(late) FILTER (place * 1000 >= n * 950) AS delay_95_us, min(late) FILTER (place * 1000 >= n * 990) AS delay_99_us,
+       min(late) FILTER (place * 1000 >= n * 999) AS delay_999_us, max(late) AS delay_all_us
+FROM ranked GROUP BY topic
+"""

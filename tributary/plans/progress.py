@@ -1,6 +1,7 @@
 """Resumable, at-least-once consumption: ledgers, commits and resume points.
 
 * ``read_ledger``               parse ledger lines, flag the ones that do not parse
+* ``compact_ledger``            the ledger as ranges of offsets, merged with those saved before
 * ``last_processed``            highest and newest ledger offset per partition
 * ``resume_positions``          resume one past the highest processed offset
 * ``commit_gap``                processing ahead of the newest commit, and where to resume
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.envelope import POSITION, distinct_positions, position_text, read_log, read_table, utc_hour
-from tributary.operators import progress, sequencing
+from tributary.operators import progress, ranges, sequencing
 from tributary.plans.common import decoded_sequence, topic_records
 from tributary.session import materialize, run_dir
 from tributary.sinks.commits import save_commits
-from tributary.sinks.tables import read_stored, write_table
+from tributary.sinks.tables import VERSION, latest_version, read_stored, write_table
 from tributary.sources.topics import read_from_offsets as read_from_starts
 
 
@@ -40,6 +41,23 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("entry_id", "member_id", "line_no", "topic", "partition", "offset", "valid")
 
 
+def compact_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The ledger as ranges of processed offsets, merged with those saved in ``target`` before.
+
+    Each run saves a new snapshot there; lines that aren't valid are stored in
+    its ``invalid`` folder, each once.
+    """
+    target = target or run_dir(spark, "tables", "ledger")
+    lines = read_table(spark, data_dir, "ledger_lines")
+    parsed = materialize(progress.parse_ledger(lines.withColumn("text", F.col("line"))))
+    write_table(parsed.where("not valid").select("entry_id", "member_id", "line_no", "text"), f"{target}/invalid", key=["entry_id"])
+    found = ranges.offset_ranges(parsed.where("valid"))
+    saved, version = latest_version(spark, f"{target}/ranges")
+    merged = found if saved is None else ranges.merge_ranges(found.unionByName(saved))
+    merged.write.parquet(f"{target}/ranges/{VERSION}={version + 1}")
+    return latest_version(spark, f"{target}/ranges")[0].select("topic", "partition", "first_offset", "last_offset")
+
+
 def last_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: highest ledger offset, offset of the newest line, and line count."""
     return progress.last_processed(_ledger(spark, data_dir))
@@ -206,6 +224,12 @@ SELECT topic, "partition", max("offset") AS last_offset, max(CASE WHEN rn = 1 TH
 FROM r GROUP BY topic, "partition"
 """
 
+COMPACT_LEDGER_SQL = PARSED_LEDGER_SQL + """
+, spots AS (SELECT DISTINCT topic, "partition", "offset" FROM ledger),
+runs AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM spots)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset FROM runs GROUP BY topic, "partition", run
+"""
+
 RESUME_POSITIONS_SQL = PARSED_LEDGER_SQL + """
 , last AS (SELECT topic, "partition", max("offset") AS last FROM ledger GROUP BY ALL)
 SELECT a.group_id, a.member_id, a.topic, a."partition", last.last + 1 AS resume_offset

@@ -9,7 +9,7 @@ plain-Python versions in the tests instead.
 
 from __future__ import annotations
 
-from tributary.plans import monitoring, produce, progress, routing, schemas, topics
+from tributary.plans import monitoring, ordering, produce, progress, routing, schemas, topics
 
 REFERENCE_SQL = {
     "partition_skew": (monitoring.partition_skew, monitoring.PARTITION_SKEW_SQL),
@@ -46,5 +46,7 @@ REFERENCE_SQL = {
     "resume_commit_offsets": (progress.resume_commit_offsets, progress.RESUME_COMMIT_OFFSETS_SQL),
     "offsets_to_commit_per_group": (progress.offsets_to_commit_per_group, progress.OFFSETS_TO_COMMIT_PER_GROUP_SQL),
     "lag_history": (progress.lag_history, progress.LAG_HISTORY_SQL),
+    "compact_ledger": (progress.compact_ledger, progress.COMPACT_LEDGER_SQL),
+    "reorder_delay_needed": (ordering.reorder_delay_needed, ordering.REORDER_DELAY_NEEDED_SQL),
     "drop_request_retries": (topics.drop_request_retries, topics.DROP_REQUEST_RETRIES_SQL),
 }
