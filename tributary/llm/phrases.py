@@ -8,14 +8,14 @@ shorter runs.  A phrase whose whole flow goes on through one longer phrase is
 compacted into that.
 
 No phrase is more frequent than its words and neighbouring pairs.  These are
-counted first, and rare ones end a piece, so that few edges remain.
+counted first, and rare ones end a piece, so that few edges remain.  Edges
+that share their first three words meet in one group.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 from zlib import crc32
 
@@ -140,6 +140,15 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "id", "word", "n"])
 
 
+def _group_of(words: list[np.ndarray] | np.ndarray, n_groups: int) -> np.ndarray:
+    """The group of each run of words, by all of them."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for column in words:
+        mixed = (mixed ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return ((mixed >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int64)
+
+
 class _Pairs:
     """The neighbouring frequent words of a block and their distinct pairs, in order of group."""
 
@@ -150,8 +159,7 @@ class _Pairs:
         self.at = np.flatnonzero((self.words[:-1] > 0) & (self.words[1:] > 0))
         pairs, which, self.counts = np.unique(self.words[self.at] << np.uint64(32) | self.words[self.at + 1], return_inverse=True, return_counts=True)
         self.first, self.second = self.names[pairs >> np.uint64(32)], self.names[pairs & np.uint64(0xFFFFFFFF)]
-        mixed = (self.first * np.uint64(0x9E3779B97F4A7C15) ^ self.second) * np.uint64(0xBF58476D1CE4E5B9)
-        groups = ((mixed >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int64)
+        groups = _group_of([self.first, self.second], n_groups)
         self.order = np.argsort(groups, kind="stable")
         self.groups, self.starts = np.unique(groups[self.order], return_index=True)
         self.which = which
@@ -171,8 +179,18 @@ def _list_pairs(n_groups: int):
     return run
 
 
+_PHRASES = "lang string, words array<bigint>, n bigint"
+
+
+def _phrase_table(lang: str, runs: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Phrases of one length; ``runs`` has a row for each place in the phrase."""
+    offsets = pa.array(np.arange(runs.shape[1] + 1) * len(runs), pa.int32())
+    words = pa.ListArray.from_arrays(offsets, pa.array(runs.T.ravel().astype(np.int64)))
+    return pa.table({"lang": pa.array([lang] * runs.shape[1], pa.string()), "words": words, "n": totals.astype(np.int64)})
+
+
 def _flag_pairs(minimum: int):
-    """For each list of a group one bit per pair: whether it is frequent in all lists together."""
+    """For each list of a group one bit per pair, whether it is frequent in all lists together, and a row with the frequent ones."""
     def run(group: pa.Table) -> pa.Table:
         first, second, counts = ([unpack(x) for x in group[c].to_pylist()] for c in ("first", "second", "counts"))
         a, b = np.concatenate(first), np.concatenate(second)
@@ -182,19 +200,20 @@ def _flag_pairs(minimum: int):
         totals = np.add.reduceat(np.concatenate(counts).astype(np.uint64)[order], starts)
         often = np.empty(len(order), bool)
         often[order] = np.repeat(totals >= minimum, np.diff(np.append(starts, len(order))))
-        ends = np.cumsum([len(x) for x in first])
-        flags = [np.packbits(often[e - len(x) : e]).tobytes() for e, x in zip(ends, first, strict=True)]
         sizes = [len(x) for x in first]
-        return pa.table({"block": group["block"], "bucket": group["bucket"], "size": pa.array(sizes, pa.int32()), "flags": flags})
+        flags = [np.packbits(often[e - n : e]).tobytes() for e, n in zip(np.cumsum(sizes), sizes, strict=True)]
+        frequent = starts[totals >= minimum]
+        table = _phrase_table(group["lang"][0].as_py(), np.stack([a[frequent], b[frequent]]), totals[totals >= minimum])
+        phrases = table.append_column("block", pa.nulls(len(table), pa.int64())).append_column("bucket", pa.nulls(len(table), pa.int32()))
+        phrases = phrases.append_column("size", pa.nulls(len(table), pa.int32())).append_column("flags", pa.nulls(len(table), pa.binary()))
+        lists = pa.table({"block": group["block"], "bucket": group["bucket"], "size": pa.array(sizes, pa.int32()), "flags": flags})
+        return pa.concat_tables([phrases, lists], promote_options="default")
 
     return run
 
 
-_NAMES = [f"w{k}" for k in range(1, LONGEST + 1)]
-
-
 def _list_edges(n_groups: int):
-    """The runs of up to LONGEST words that begin at each place and hold frequent pairs only, counted per block."""
+    """The runs of 3 to LONGEST words that begin at each place and hold frequent pairs only, counted per block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -205,7 +224,7 @@ def _list_edges(n_groups: int):
                 often[pairs.order] = np.concatenate(bits).astype(bool) if bits else often
                 goes_on = np.zeros(len(pairs.words), bool)
                 goes_on[pairs.at] = often[pairs.which]
-                begin = np.flatnonzero(goes_on)
+                begin = np.flatnonzero(goes_on[:-1] & goes_on[1:])
                 runs, open_ = [pairs.words[begin]], np.ones(len(begin), bool)
                 for k in range(1, LONGEST):
                     open_ &= goes_on[begin + k - 1]
@@ -213,11 +232,35 @@ def _list_edges(n_groups: int):
                 key = runs[0]
                 for column in runs[1:]:
                     key = np.unique(key << np.uint64(32) | column, return_inverse=True)[1].astype(np.uint64)
-                _, at, n = np.unique(key, return_index=True, return_counts=True)
-                for start in range(0, len(at), 100_000):
-                    rows = at[start : start + 100_000]
-                    columns = [pa.array(pairs.names[c[rows]].astype(np.int64)) for c in runs]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *columns, pa.array(n[start : start + 100_000])], names=["lang", *_NAMES, "n"])
+                _, at, counts = np.unique(key, return_index=True, return_counts=True)
+                edges = np.stack([pairs.names[c[at]] for c in runs])
+                groups = _group_of(edges[:3], n_groups)
+                order = np.argsort(groups, kind="stable")
+                present, starts = np.unique(groups[order], return_index=True)
+                for group, a, b in zip(present, starts, [*starts[1:], len(order)], strict=False):
+                    part = order[a:b]
+                    packed = [pa.array([pack(edges[:, part].ravel())]), pa.array([pack(counts[part].astype(np.uint32))])]
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([group], pa.int32()), *packed], names=["lang", "bucket", "edges", "counts"])
+
+    return run
+
+
+def _sum_flow(minimum: int):
+    """The frequent phrases among all edges of a group: what flows through each run of 3 to LONGEST words."""
+    def run(group: pa.Table) -> pa.Table:
+        edges = np.concatenate([unpack(x).reshape(LONGEST, -1) for x in group["edges"].to_pylist()], axis=1)
+        order = np.lexsort(edges[::-1])
+        edges, counts = edges[:, order], np.concatenate([unpack(x) for x in group["counts"].to_pylist()]).astype(np.uint64)[order]
+        found = []
+        for size in range(3, LONGEST + 1):
+            inside = edges[size - 1] > 0
+            runs = edges[:size, inside]
+            if runs.shape[1]:
+                starts = np.flatnonzero(np.append(True, (runs[:, 1:] != runs[:, :-1]).any(axis=0)))
+                totals = np.add.reduceat(counts[inside], starts)
+                often = totals >= minimum
+                found.append(_phrase_table(group["lang"][0].as_py(), runs[:, starts[often]], totals[often]))
+        return pa.concat_tables(found)
 
     return run
 
@@ -236,22 +279,20 @@ def phrase_counts(df: DataFrame, minimum: int, text: str = "text", lang: str = "
     dictionaries = blocks.select("block", "lang", F.explode("lists").alias("list")).select("block", "lang", "list.*")
     counted = shared_table(dictionaries.groupBy("lang", "bucket").applyInArrow(_count_words(n_groups, minimum), _COUNTED), "phrase-words")
     words = counted.where("block is null").select("lang", "ids", "words", "counts").mapInArrow(_word_rows, "lang string, id bigint, word string, n bigint")
-    numbered = blocks.select("block", "lang", "text").join(per_block(counted.where("block is not null"), ["ids"], "ids"), "block")
+    # What the groups answer grows with the corpus, so it is never broadcast to the blocks.
+    numbered = blocks.select("block", "lang", "text").join(per_block(counted.where("block is not null"), ["ids"], "ids").hint("merge"), "block")
     numbered = shared_table(numbered, "phrase-texts")
 
     pairs = numbered.mapInArrow(_list_pairs(n_groups), "block bigint, lang string, bucket int, first binary, second binary, counts binary")
-    flags = pairs.groupBy("lang", "bucket").applyInArrow(_flag_pairs(minimum), "block bigint, bucket int, size int, flags binary")
-    edges = numbered.join(per_block(flags, ["size", "flags"], "flags"), "block").mapInArrow(_list_edges(n_groups), f"lang string, {', '.join(f'{w} bigint' for w in _NAMES)}, n bigint")
-    edges = shared_table(edges.groupBy("lang", *_NAMES).agg(F.sum("n").alias("n")), "phrase-edges")
-
-    def flow(size: int) -> DataFrame:
-        """What goes through each run of ``size`` words: the edges that begin with it and the pieces that end there."""
-        inside = edges.where(F.col(_NAMES[size - 1]) > 0).groupBy("lang", *_NAMES[:size]).agg(F.sum("n").alias("n"))
-        return inside.where(F.col("n") >= minimum).select("lang", F.array(*_NAMES[:size]).alias("words"), "n")
+    flags = pairs.groupBy("lang", "bucket").applyInArrow(_flag_pairs(minimum), f"{_PHRASES}, block bigint, bucket int, size int, flags binary")
+    flags = shared_table(flags, "phrase-pairs")
+    marked = numbered.join(per_block(flags.where("block is not null"), ["size", "flags"], "flags").hint("merge"), "block")
+    edges = marked.mapInArrow(_list_edges(n_groups), "lang string, bucket int, edges binary, counts binary")
+    longer = edges.groupBy("lang", "bucket").applyInArrow(_sum_flow(minimum), _PHRASES)
 
     words = shared_table(words, "phrase-dictionary")
     single = words.select("lang", F.array("id").alias("words"), "n")
-    phrases = shared_table(reduce(DataFrame.union, map(flow, range(2, LONGEST + 1)), single), "phrases")
+    phrases = shared_table(single.union(flags.where("block is null").select("lang", "words", "n")).union(longer), "phrases")
     return phrases, words, blocks.groupBy("lang").agg(F.sum("n_words").alias("total"))
 
 
