@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tributary.llm import neighbours, ngrams, quality
+from tributary.llm import jobs, neighbours, ngrams, quality
 
 
 def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
@@ -39,6 +39,20 @@ def test_neighbours_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert [f[1] for f in got[120]] == [i for i in range(100, 121) if i != 120]
 
 
+def test_neighbours_recall_on_the_embeddings_table(spark, small_dir):
+    data = small_dir.replace("sf0.01", "sf0.1")
+    rows = spark.read.parquet(f"{data}/embeddings.parquet").dropna().collect()
+    ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
+    found: dict = {}
+    for r in jobs.nearest_vectors(spark, data).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = []
+    for i in np.flatnonzero(ids % 20 == 0):
+        scores = np.where(ids == ids[i], -np.inf, vectors @ vectors[i])
+        hits.append(len(found[ids[i]] & set(ids[np.lexsort((ids, -scores))[:20]].tolist())) / 20)
+    assert np.mean(hits) >= 0.95
+
+
 def test_copies_of_a_vector_hide_no_neighbours(spark):
     """A third of the rows alike, and near every query: what lies behind them is found all the same."""
     rng = np.random.default_rng(5)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 PIVOTS = 128
 PREFIX = 64
 # Share of the vectors that is reranked for each query, and how many at least in each part of the index.
-RERANKED = 0.3
+RERANKED = 0.45
 LEAST_RERANKED = 500
 # Vectors in one part of the index, and queries that search it at a time.
 BLOCK = 8_192
