@@ -1,15 +1,15 @@
-"""Streaming resequencer: per-producer cursor and held buffer in checkpointed state.
-
-Each producer scope is one state key holding the next sequence number it
-waits for and the records that arrived early.  A record equal to the cursor
-is released and the held run behind it drained; an earlier number is a
-duplicate and dropped; a later one is held (the first arrival of a number is
-kept).  Besides released records the operator emits, for every scope it
-touched, a ``held`` row with the awaited number and the held numbers, so the
-pending report is always current.
-
-State grows with the records held behind a gap; scopes whose gaps never fill
-keep them, and the ``held`` rows report exactly what is waiting.
+"""Streaming resequencer: records of each producer in order of their sequence numbers.
+
+A record is released once all lower numbers have been released or given up.
+State is one small row per producer, one entry per record on hold and one per
+range of numbers given up, so a micro-batch reads and writes only the entries
+of records that arrive or leave.
+
+Without a patience, a missing number is waited for without end.  With one, a
+number is given up once a higher one arrived more than the patience ago on the
+producer's clock (its newest timestamp so far), as in
+:func:`tributary.operators.sequencing.resequence_past_lost`.  A number that
+comes after it was given up is passed on as ``late``; repeats are dropped.
 """
 
 from __future__ import annotations
@@ -19,45 +19,134 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT = (
-    "kind string, scope string, seq bigint, partition int, offset bigint, name string, emit_seq bigint, "
-    "waiting_for bigint, held_seqs array<bigint>"
-)
-STATE = (
-    "cursor bigint, held_seq array<bigint>, held_partition array<int>, held_offset array<bigint>, "
-    "held_name array<string>"
-)
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    scope = key[0]
-    if state.exists:
-        cursor, seqs, parts, offsets, names = state.get
-        held = {int(s): (int(p), int(o), n) for s, p, o, n in zip(seqs, parts, offsets, names)}
-    else:
-        cursor, held = 0, {}
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["offset", "partition"])
-    released = []
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if seq < cursor or seq in held:
-            continue
-        held[seq] = (int(r.partition), int(r.offset), r.name)
-        while cursor in held:
-            p, o, n = held.pop(cursor)
-            released.append(("released", scope, cursor, p, o, n, cursor + 1, None, None))
-            cursor += 1
-    order = sorted(held)
-    state.update(
-        (cursor, order, [held[s][0] for s in order], [held[s][1] for s in order], [held[s][2] for s in order])
-    )
-    report = ("held", scope, None, None, None, None, None, cursor, order)
-    yield pd.DataFrame(released + [report], columns=[c.split()[0] for c in OUTPUT.split(", ")])
-
-
-def resequence_stream(records: DataFrame) -> DataFrame:
-    """Release a stream of ``scope, seq, partition, offset, name`` in gapless sequence order."""
-    prepared = records.select("scope", "seq", "partition", "offset", "name").where(F.col("seq") >= 0)
-    return prepared.groupBy("scope").applyInPandasWithState(_step, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# kind: released, late, or held (put on hold in this batch and still waiting at its end).
+OUTPUT = "kind string, scope string, seq bigint, partition int, offset bigint, name string, emit_seq bigint, skipped bigint"
+PROGRESS = "cursor bigint, emitted bigint, held bigint, clock bigint, highest bigint, first_mark bigint, next_mark bigint"
+
+
+class InOrder(StatefulProcessor):
+    """Releases one producer's records; see the module for the rules."""
+
+    def __init__(self, patience_us: int | None) -> None:
+        self.patience_us = patience_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.progress = handle.getValueState("progress", PROGRESS)
+        self.waiting = handle.getMapState("waiting", "seq bigint", "partition int, offset bigint, name string")
+        # Arrivals that raised the highest number, oldest first: they tell what has been outrun for how long.
+        self.marks = handle.getMapState("marks", "number bigint", "clock bigint, seq bigint")
+        self.given_up = handle.getMapState("given_up", "first bigint", "last bigint")
+
+    def _load(self) -> None:
+        kept = self.progress.get() if self.progress.exists() else (0, 0, 0, -(2**62), -1, 0, 0)
+        self.cursor, self.emitted, self.held, self.clock, self.highest, self.first_mark, self.next_mark = kept
+        self.fresh: dict[int, tuple] = {}
+        self.lost: dict[int, int] | None = None
+        self.out: list[tuple] = []
+
+    def _save(self, scope: str | None) -> pd.DataFrame:
+        for seq, record in self.fresh.items():
+            self.waiting.updateValue((seq,), record)
+            self.out.append(("held", seq, *record, None, None))
+        self.held += len(self.fresh)
+        self.progress.update((self.cursor, self.emitted, self.held, self.clock, self.highest, self.first_mark, self.next_mark))
+        rows = pd.DataFrame(self.out, columns=["kind", "seq", "partition", "offset", "name", "emit_seq", "skipped"])
+        rows.insert(1, "scope", scope)
+        return rows.astype({"seq": "Int64", "partition": "Int32", "offset": "Int64", "emit_seq": "Int64", "skipped": "Int64"})
+
+    def _take(self, seq: int) -> tuple | None:
+        """Remove a waiting record and return it."""
+        if seq in self.fresh:
+            return self.fresh.pop(seq)
+        if not self.held or not self.waiting.containsKey((seq,)):
+            return None
+        record = tuple(self.waiting.getValue((seq,)))
+        self.waiting.removeKey((seq,))
+        self.held -= 1
+        return record
+
+    def _release(self, seq: int, record: tuple) -> None:
+        self.emitted += 1
+        self.out.append(("released", seq, *record, self.emitted, seq - self.cursor))
+        self.cursor = seq + 1
+
+    def _release_run(self) -> None:
+        while (record := self._take(self.cursor)) is not None:
+            self._release(self.cursor, record)
+
+    def _release_up_to(self, last: int) -> None:
+        """Release what waits up to a number, giving up those missing between."""
+        waiting = [k[0] for k in self.waiting.keys()] if self.held else []
+        for seq in sorted(s for s in (*waiting, *self.fresh) if s <= last):
+            if seq > self.cursor:
+                self.given_up.updateValue((self.cursor,), (seq - 1,))
+                self.lost = None
+            self._release(seq, self._take(seq))
+        self._release_run()
+
+    def _lost_range(self, seq: int) -> tuple[int, int] | None:
+        if self.lost is None:
+            self.lost = {k[0]: v[0] for k, v in self.given_up.iterator()}
+        return next(((first, last) for first, last in self.lost.items() if first <= seq <= last), None)
+
+    def _pass_late(self, seq: int, record: tuple) -> None:
+        first, last = self._lost_range(seq)
+        self.given_up.removeKey((first,))
+        for part in ((first, seq - 1), (seq + 1, last)):
+            if part[0] <= part[1]:
+                self.given_up.updateValue(part[:1], part[1:])
+        self.lost = None
+        self.out.append(("late", seq, *record, None, None))
+
+    def _tick(self, timestamp: int | None) -> None:
+        """Move the clock on and give up what has been outrun for longer than the patience."""
+        self.clock = max(self.clock, self.clock if timestamp is None else timestamp)
+        outrun = -1
+        while self.first_mark < self.next_mark:
+            clock, seq = self.marks.getValue((self.first_mark,))
+            if clock >= self.clock - self.patience_us:
+                break
+            self.marks.removeKey((self.first_mark,))
+            self.first_mark, outrun = self.first_mark + 1, seq
+        if outrun >= self.cursor:
+            self._release_up_to(outrun)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        self._load()
+        arrived = pd.concat(list(rows), ignore_index=True).sort_values(["offset", "partition"])
+        columns = (arrived[c].tolist() for c in ("seq", "partition", "offset", "name", "clock"))
+        for seq, partition, offset, name, clock in zip(*columns, strict=True):
+            record = (partition, offset, name)
+            if seq < self.cursor:
+                known = self.patience_us is None or self._lost_range(seq) is None
+            else:
+                known = seq in self.fresh or (self.held > 0 and self.waiting.containsKey((seq,)))
+            if known:
+                continue
+            if self.patience_us is not None:
+                self._tick(None if pd.isna(clock) else int(clock))
+                if seq < self.cursor:
+                    self._pass_late(seq, record)
+                    continue
+                if seq > self.highest:
+                    self.marks.updateValue((self.next_mark,), (self.clock, seq))
+                    self.highest, self.next_mark = seq, self.next_mark + 1
+            self.fresh[seq] = record
+            self._release_run()
+        yield self._save(key[0])
+
+    def close(self) -> None:
+        pass
+
+
+def resequence_stream(records: DataFrame, patience_us: int | None = None) -> DataFrame:
+    """Release a stream of ``scope, seq, partition, offset, name`` in order of ``seq`` per scope.
+
+    ``patience_us`` is how long a missing number is waited for, by the records'
+    ``timestamp``.  Negative and null numbers are left out.
+    """
+    clock = F.lit(None).cast("bigint") if patience_us is None else F.unix_micros("timestamp")
+    prepared = records.select("scope", "seq", "partition", "offset", "name", clock.alias("clock")).where(F.col("seq") >= 0)
+    return prepared.groupBy("scope").transformWithStateInPandas(InOrder(patience_us), OUTPUT, "append", "none")
