@@ -145,8 +145,11 @@ def resequence_stream(records: DataFrame, patience_us: int | None = None) -> Dat
     """Release a stream of ``scope, seq, partition, offset, name`` in order of ``seq`` per scope.
 
     ``patience_us`` is how long a missing number is waited for, by the records'
-    ``timestamp``.  Negative and null numbers are left out.
+    ``timestamp``; records without a scope are then left out, as in the batch
+    job.  Negative and null numbers always are.
     """
     clock = F.lit(None).cast("bigint") if patience_us is None else F.unix_micros("timestamp")
     prepared = records.select("scope", "seq", "partition", "offset", "name", clock.alias("clock")).where(F.col("seq") >= 0)
+    if patience_us is not None:
+        prepared = prepared.where(F.col("scope").isNotNull())
     return prepared.groupBy("scope").transformWithStateInPandas(InOrder(patience_us), OUTPUT, "append", "none")
