@@ -96,16 +96,17 @@ class InvertedFiles:
 
         Ties go to the first.  The first ``least`` vectors of all are always among them.
         """
-        lists = [slice(self.starts[p], self.starts[p + 1]) for p in order]
-        met = np.concatenate([self.vectors[x] for x in lists])
+        starts, ends = self.starts[order], self.starts[order + 1]
+        lists = [slice(*x) for x in zip(starts.tolist(), ends.tolist(), strict=True)]
+        met, places = (np.concatenate([posted[x] for x in lists]) for posted in (self.vectors, self.places))
         # A pivot that both orders hold is closer by this much than one that stands behind the end of each.
-        gains = [2 * self.prefix - place - self.places[x] - np.abs(self.places[x] - place) for place, x in enumerate(lists)]
-        gain = np.bincount(met, np.concatenate(gains), self.size)
+        gains = 2 * (self.prefix - np.maximum(places, np.repeat(np.arange(len(order)), ends - starts)))
+        gain = np.bincount(met, gains, self.size)
         near = np.flatnonzero(gain)
         count = int(np.ceil(share * len(near)))
         if count < len(near):
             near = near[np.argpartition(-gain[near] * self.size + near, count)[:count]]
-        return np.union1d(near, np.arange(min(least, self.size)))
+        return np.concatenate([np.arange(min(least, self.size)), near[near >= least]])
 
 
 def search(df: DataFrame, is_query: Column, k: int, vector: str = "embedding", vec_id: str = "vec_id", reranked: float = RERANKED) -> DataFrame:
@@ -173,6 +174,8 @@ def search(df: DataFrame, is_query: Column, k: int, vector: str = "embedding", v
                 scores[near] = (members[near] * question).sum(axis=1)
                 scores = scores[group]
                 others = np.flatnonzero((scores > -np.inf) & (own != query_id))
+                if len(others) > k:
+                    others = others[scores[others] >= np.partition(scores[others], -k)[-k]]
                 best = others[np.lexsort((own[others], -scores[others]))[:k]]
                 found.append((np.full(len(best), query_id), own[best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
