@@ -198,6 +198,16 @@ def test_commit_gap_scenario(spark):
     assert got == {0: (10, 4, 15), 1: (15, 0, 15), 2: (0, 7, 8), 3: (80, 20, 101)}
 
 
+def test_offsets_of_a_gap_are_listed_in_blocks(spark):
+    columns = "group_id string, topic string, partition int, last long, start_used long, gap long"
+    gaps = spark.createDataFrame([("g", "t", 0, 29, 4, 25), ("g", "t", 1, 7, 9, 0), ("g", "t", 2, 9, 8, 1)], columns)
+    got = sorted((r.partition, r.offset) for r in progress.offsets_to_commit(gaps, block=10).collect())
+    assert got == [(0, o) for o in range(5, 31)] + [(1, 8), (2, 9), (2, 10)]
+    # More offsets than an array can hold.
+    long = spark.createDataFrame([("g", "t", 0, 3_000_000_000, 0, 3_000_000_000)], columns)
+    assert len(progress.offsets_to_commit(long).take(3)) == 3
+
+
 def test_running_helpers_split_hot_scopes(spark):
     # Buckets much smaller than the scope: results equal a plain per-scope window.
     n = 500
