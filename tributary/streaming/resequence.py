@@ -10,6 +10,7 @@ number is given up once a higher one arrived more than the patience ago on the
 producer's clock (its newest timestamp so far), as in
 :func:`tributary.operators.sequencing.resequence_past_lost`.  A number that
 comes after it was given up is passed on as ``late``; repeats are dropped.
+When a producer's input ends, all its waiting records are released.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 OUTPUT = "kind string, scope string, seq bigint, partition int, offset bigint, name string, emit_seq bigint, skipped bigint"
 PROGRESS = "cursor bigint, emitted bigint, held bigint, clock bigint, highest bigint, first_mark bigint, next_mark bigint"
 
+# Stands for the number in a row that ends a producer's input; records are numbered from 0.
+END = -1
+
 
 class InOrder(StatefulProcessor):
     """Releases one producer's records; see the module for the rules."""
@@ -116,6 +120,8 @@ class InOrder(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         self._load()
         arrived = pd.concat(list(rows), ignore_index=True).sort_values(["offset", "partition"])
+        ends = arrived["seq"] == END
+        arrived = arrived[~ends]
         columns = (arrived[c].tolist() for c in ("seq", "partition", "offset", "name", "clock"))
         for seq, partition, offset, name, clock in zip(*columns, strict=True):
             record = (partition, offset, name)
@@ -135,6 +141,8 @@ class InOrder(StatefulProcessor):
                     self.highest, self.next_mark = seq, self.next_mark + 1
             self.fresh[seq] = record
             self._release_run()
+        if ends.any():
+            self._release_up_to(self.highest)
         yield self._save(key[0])
 
     def close(self) -> None:
@@ -146,10 +154,15 @@ def resequence_stream(records: DataFrame, patience_us: int | None = None) -> Dat
 
     ``patience_us`` is how long a missing number is waited for, by the records'
     ``timestamp``; records without a scope are then left out, as in the batch
-    job.  Negative and null numbers always are.
+    job.  Negative and null numbers always are.  With a patience, a row whose
+    ``end_of_input`` is true releases all that its scope still holds.
     """
+    ends = F.lit(False)
+    if patience_us is not None and "end_of_input" in records.columns:
+        ends = F.coalesce("end_of_input", F.lit(False))
     clock = F.lit(None).cast("bigint") if patience_us is None else F.unix_micros("timestamp")
-    prepared = records.select("scope", "seq", "partition", "offset", "name", clock.alias("clock")).where(F.col("seq") >= 0)
+    place = [F.when(ends, F.lit(END)).otherwise(F.col(c)).alias(c) for c in ("seq", "partition", "offset")]
+    prepared = records.where(ends | (F.col("seq") >= 0)).select("scope", *place, "name", clock.alias("clock"))
     if patience_us is not None:
         prepared = prepared.where(F.col("scope").isNotNull())
     return prepared.groupBy("scope").transformWithStateInPandas(InOrder(patience_us), OUTPUT, "append", "none")
